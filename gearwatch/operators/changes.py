@@ -280,7 +280,7 @@ class VersionedTable:
         paths = self.data_paths(version)
         if not paths:
             return self.spark.createDataFrame([], "path string, length long")
-        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(*paths)
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(paths))
         return listing.select("path", "length")
 
     # --------------------------------------------------------------- writes

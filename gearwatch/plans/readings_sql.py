@@ -5,13 +5,14 @@ names and states, in plain SQL, what the matching Spark job returns.
 """
 
 # Bronze: trimmed partition key read as a plain decimal, payload as text.
-BRONZE_SQL = r"""
+BRONZE_TEMPLATE = r"""
 SELECT CASE WHEN regexp_full_match(regexp_replace(partitionKey, '^\s+|\s+$', '', 'g'),
                                    '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
             THEN CAST(regexp_replace(partitionKey, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS key,
        decode(data) AS value
-FROM turbine_records
+FROM {records}
 """
+BRONZE_SQL = BRONZE_TEMPLATE.format(records="turbine_records")
 
 
 def _number(key: str) -> str:
@@ -34,21 +35,30 @@ _TS = (
 
 _CHANNELS = ["AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10", "SPEED"]
 
-# Silver: JSON objects with a numeric ID, parsed against the sensor schema.
-SILVER_SQL = (
-    "SELECT "
-    + ", ".join(f"{_number(c)} AS {c}" for c in _CHANNELS)
-    + f", {_number('ID')} AS ID, {_TS} AS TIMESTAMP FROM ({BRONZE_SQL}) b "
-    + "WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND " + _number("ID") + " IS NOT NULL"
-)
 
-# Gold: silver left-joined to every status row with a non-null ID.
-GOLD_SQL = f"""
+
+def silver_sql(records: str = "turbine_records") -> str:
+    """Silver: JSON objects with a numeric ID, parsed against the sensor schema."""
+    return (
+        "SELECT "
+        + ", ".join(f"{_number(c)} AS {c}" for c in _CHANNELS)
+        + f", {_number('ID')} AS ID, {_TS} AS TIMESTAMP FROM ({BRONZE_TEMPLATE.format(records=records)}) b "
+        + "WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND " + _number("ID") + " IS NOT NULL"
+    )
+
+
+def gold_sql(records: str = "turbine_records") -> str:
+    """Gold: silver left-joined to every status row with a non-null ID."""
+    return f"""
 SELECT s.AN3, s.AN4, s.AN5, s.AN6, s.AN7, s.AN8, s.AN9, s.AN10, s.SPEED, s.ID, s.TIMESTAMP, st.STATUS
-FROM ({SILVER_SQL}) s
+FROM ({silver_sql(records)}) s
 LEFT JOIN (SELECT ID, STATUS FROM turbine_status_drop WHERE ID IS NOT NULL) st ON s.ID = CAST(st.ID AS DOUBLE)
 """
 
+
+SILVER_SQL = silver_sql()
+GOLD_SQL = gold_sql()
+
 GOLD_READINGS_SQL = f"SELECT ID, TIMESTAMP, AN3, SPEED, STATUS FROM ({GOLD_SQL}) g"
 
 PAYLOAD_REJECTS_SQL = f"""

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields
 from gearwatch.operators.joins import broadcast_if_small
-from gearwatch.schemas import GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS
+from gearwatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
 
-def to_bronze(records: DataFrame, key_col: str = "partitionKey", data_col: str = "data") -> DataFrame:
+def to_bronze(records: DataFrame, key_col: str = "partitionKey", data_col: str = "data", carry=()) -> DataFrame:
     """One bronze row per delivered record: numeric ``key`` and payload ``value``.
 
     Nothing is parsed, filtered or deduplicated; a record delivered twice
-    gives two rows.
+    gives two rows.  ``carry`` names envelope columns to pass through.
     """
     return records.select(
         key_to_double(F.col(key_col)).alias("key"),
         payload_text(F.col(data_col)).alias("value"),
+        *carry,
     )
 
 
@@ -30,15 +31,15 @@ def _parsed(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("_payload", parse_payload(F.col("value")))
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def to_silver(bronze: DataFrame, carry=()) -> DataFrame:
     """Parse payloads against the sensor schema; keep rows with a numeric ID.
 
     TORQUE is dropped, and so is every record whose payload is not a JSON
-    object carrying a JSON-number ``ID``.
+    object carrying a JSON-number ``ID``.  ``carry`` names bronze columns
+    to pass through.
     """
-    silver_schema = PAYLOAD_SCHEMA
-    parsed = bronze.select(F.from_json(F.col("value"), silver_schema, {"timeZone": "UTC"}).alias("j"))
-    return parsed.select(*[F.col(f"j.{c}").alias(c) for c in SILVER_COLUMNS]).where(F.col("ID").isNotNull())
+    parsed = bronze.select(parse_payload(F.col("value"), SILVER_SCHEMA).alias("j"), *carry)
+    return parsed.select(*[F.col(f"j.{c}").alias(c) for c in SILVER_COLUMNS], *carry).where(F.col("ID").isNotNull())
 
 
 def payload_rejects(bronze: DataFrame) -> DataFrame:
@@ -77,6 +78,23 @@ def label_readings(silver: DataFrame, status: DataFrame, broadcast_check: bool =
     return joined.select(*[joined[c] for c in SILVER_COLUMNS], dim["STATUS"])
 
 
+def label_readings_as_of(silver: DataFrame, status: DataFrame, arrived: str, loaded: str) -> DataFrame:
+    """Label each reading with the status rows loaded by the time its record arrived.
+
+    This is what a gold stream that re-reads the status table in every
+    micro-batch produces, computed in one batch: a reading joins only the
+    status rows whose ``loaded`` time is at or before its record's
+    ``arrived`` time, and gets a null STATUS when there are none.
+    """
+    dim = status.select(F.col("ID").alias("_status_id"), "STATUS", F.col(loaded).alias("_loaded")).where(
+        F.col("_status_id").isNotNull()
+    )
+    dim = broadcast_if_small(dim)
+    cond = (silver["ID"] == dim["_status_id"]) & (dim["_loaded"] <= silver[arrived])
+    joined = silver.join(dim, cond, "left")
+    return joined.select(*[joined[c] for c in SILVER_COLUMNS], dim["STATUS"])
+
+
 def gold_from_records(records: DataFrame, status: DataFrame) -> DataFrame:
     """Gold as one batch plan: records -> bronze -> silver -> labelled readings."""
     return label_readings(to_silver(to_bronze(records)), status)

@@ -27,8 +27,16 @@ def to_bronze(records: DataFrame, key_col: str = "partitionKey", data_col: str =
     )
 
 
-def _parsed(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("_payload", parse_payload(F.col("value")))
+def parse_once(bronze: DataFrame, schema=None, keep=("value",)) -> DataFrame:
+    """Bronze with the parsed payload as ``_payload``, parsed exactly once per row.
+
+    A filter on a parsed field would otherwise be pushed below the
+    projection and parse every payload a second time; a one-element
+    ``inline`` is a boundary the optimizer keeps, so each payload is parsed
+    once and the filter runs on the result.
+    """
+    parsed = parse_payload(F.col("value")) if schema is None else parse_payload(F.col("value"), schema)
+    return bronze.select(F.inline(F.array(F.struct(parsed.alias("_payload"), *keep))))
 
 
 def to_silver(bronze: DataFrame, carry=()) -> DataFrame:
@@ -38,8 +46,9 @@ def to_silver(bronze: DataFrame, carry=()) -> DataFrame:
     object carrying a JSON-number ``ID``.  ``carry`` names bronze columns
     to pass through.
     """
-    parsed = bronze.select(parse_payload(F.col("value"), SILVER_SCHEMA).alias("j"), *carry)
-    return parsed.select(*[F.col(f"j.{c}").alias(c) for c in SILVER_COLUMNS], *carry).where(F.col("ID").isNotNull())
+    parsed = parse_once(bronze, SILVER_SCHEMA, keep=tuple(carry))
+    out = parsed.select(*[F.col(f"_payload.{c}").alias(c) for c in SILVER_COLUMNS], *carry)
+    return out.where(F.col("ID").isNotNull())
 
 
 def payload_rejects(bronze: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def payload_rejects(bronze: DataFrame) -> DataFrame:
 
 def to_silver_with_rescue(bronze: DataFrame) -> DataFrame:
     """Silver rows plus ``_rescued``: JSON of every payload field that did not fit."""
-    parsed = _parsed(bronze)
+    parsed = parse_once(bronze)
     return parsed.select(
         *[F.col(f"_payload.{c}").alias(c) for c in SILVER_COLUMNS],
         rescued_fields(F.col("value"), F.col("_payload")).alias("_rescued"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gearwatch.operators.changes import VersionedTable
 from gearwatch.operators.refine import gold_from_records, select_gold, status_rows
 from gearwatch.schemas import CHANNELS, DAMAGED, GOLD_SCHEMA
-from gearwatch.session import new_run_dir, read_input
+from gearwatch.session import new_run_dir, read_input, spread_small_input
 
 # The scenario's first append takes the records that arrived before this instant.
 FIRST_APPEND_BEFORE = datetime(2026, 6, 16, tzinfo=timezone.utc)
@@ -26,7 +26,7 @@ MERGE_KEYS = ["ID", "TIMESTAMP"]
 
 def gold_batch(spark: SparkSession, sf_dir: str, arrived_before=None, arrived_from=None) -> DataFrame:
     """Gold rows computed in one batch from the record and status tables."""
-    records = read_input(spark, sf_dir, "turbine_records")
+    records = spread_small_input(read_input(spark, sf_dir, "turbine_records"))
     ts = F.col("approximateArrivalTimestamp")
     if arrived_before is not None:
         records = records.where(ts < F.lit(arrived_before))

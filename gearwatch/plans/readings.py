@@ -19,11 +19,11 @@ from gearwatch.operators.refine import (
     to_silver,
     to_silver_with_rescue,
 )
-from gearwatch.session import read_input
+from gearwatch.session import read_input, spread_small_input
 
 
 def bronze_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return to_bronze(read_input(spark, sf_dir, "turbine_records"))
+    return to_bronze(spread_small_input(read_input(spark, sf_dir, "turbine_records")))
 
 
 def silver_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def status_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return gold_from_records(read_input(spark, sf_dir, "turbine_records"), status_batch(spark, sf_dir))
+    return gold_from_records(spread_small_input(read_input(spark, sf_dir, "turbine_records")), status_batch(spark, sf_dir))
 
 
 def gold_readings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,6 +41,19 @@ def read_input(spark: SparkSession, sf_dir: str, name: str):
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def spread_small_input(df):
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A large table arrives in many file splits and is left alone (no
+    shuffle); a small one stored as a single row group would otherwise be
+    parsed by one task while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -65,7 +65,8 @@ def infer_drop_schema(
     """The drop's schema, inferred once from its oldest files and saved for restarts.
 
     The first call unions the columns of up to ``sample_files`` oldest
-    files (by modification time, then path), adds a ``_rescued`` string
+    files (by modification time, then path; the oldest file's type wins
+    when files disagree), adds a ``_rescued`` string
     column for fields that will not fit, and saves the result to
     ``schema_file``.  Later calls read the saved schema, even if newer files
     differ, so a restarted stream keeps its columns.
@@ -80,8 +81,14 @@ def infer_drop_schema(
     sample = [r["path"] for r in list_files(spark, folder, pattern).limit(sample_files).collect()]
     if not sample:
         raise FileNotFoundError(f"no files to infer a schema from in {folder}")
-    merged = spark.read.option("mergeSchema", "true").parquet(*sample).schema
-    fields = [f for f in merged.fields if f.name != RESCUED] + [T.StructField(RESCUED, T.StringType())]
+    # Footers are read one file at a time, because Parquet refuses to merge
+    # conflicting types; the oldest file's type wins and later misfits are
+    # rescued when the rows are read.
+    merged: dict = {}
+    for p in sample:
+        for f in spark.read.parquet(p).schema.fields:
+            merged.setdefault(f.name, T.StructField(f.name, f.dataType, True))
+    fields = [f for n, f in merged.items() if n != RESCUED] + [T.StructField(RESCUED, T.StringType())]
     schema = T.StructType(fields)
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(schema_file)
     return schema

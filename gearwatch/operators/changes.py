@@ -470,9 +470,18 @@ class VersionedTable:
         target_keys = live.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
         if null_safe:
             cond = [source[k].eqNullSafe(target_keys[f"_t_{k}"]) for k in keys]
+            inserts = source.join(target_keys, cond, "left_anti").select(*user_cols)
         else:
-            cond = [source[k] == target_keys[f"_t_{k}"] for k in keys]
-        inserts = source.join(target_keys, cond, "left_anti").select(*user_cols)
+            # A source row with a null key can never match; it is inserted
+            # without taking part in the shuffle, where all such rows would
+            # otherwise hash to one task.
+            any_null = F.lit(False)
+            for k in keys:
+                any_null = any_null | F.col(k).isNull()
+            keyed = source.where(~any_null)
+            cond = [keyed[k] == target_keys[f"_t_{k}"] for k in keys]
+            matched_out = keyed.join(target_keys, cond, "left_anti").select(*user_cols)
+            inserts = matched_out.unionByName(source.where(any_null).select(*user_cols))
         changes = self._with_new_keys(inserts, version, 0, OP_APPEND)
         paths, counts = self._write_changes(version, [changes])
         return self._write_commit(

@@ -158,3 +158,14 @@ def test_exact_auroc_over_several_ranges_and_binned(spark, monkeypatch):
     assert metrics.auroc(preds, "score").first()["auroc"] == pytest.approx(exact, abs=1e-12)
     assert metrics.auroc(preds, "score", bins=1000).first()["auroc"] == pytest.approx(exact, abs=1e-12)
     assert abs(metrics.auroc(preds, "score", bins=10).first()["auroc"] - exact) < 0.05
+
+
+def test_split_meets_the_share_with_a_hot_group_of_copies(spark):
+    rows = [(float(i % 97), i % 5, "damaged" if i % 3 else "healthy") for i in range(2000)] + [(1.0, 1, "hot")] * 1000
+    df = spark.createDataFrame(rows, "ID double, k int, STATUS string")
+    out = feat.train_test_split(df, seed=5, bucket_rows=100)
+    n = df.count()
+    test = out.where("split = 'test'").count()
+    assert out.count() == n and abs(test - 0.1 * n) <= 0.01 * n + 10
+    hot = {r["split"]: r["count"] for r in out.where("STATUS = 'hot'").groupBy("split").count().collect()}
+    assert hot == {"test": 100, "train": 900}

@@ -53,12 +53,27 @@ def parse_payload(value: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Colum
     return F.from_json(value, schema, JSON_OPTIONS)
 
 
+def _json_string(c: Column) -> Column:
+    """``c`` as a quoted, escaped JSON string literal."""
+    as_array = F.to_json(F.array(c))
+    return as_array.substr(F.lit(2), F.length(as_array) - 2)
+
+
+def _raw_number(value: Column, key: Column) -> Column:
+    """The number text that follows ``"key":`` in the payload, exactly as sent."""
+    escaped = F.call_function("regexp_replace", key, F.lit(r"([\\.^$|?*+()\[\]{}])"), F.lit(r"\\$1"))
+    pattern = F.concat(F.lit('"'), escaped, F.lit(r'"\s*:\s*(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)'))
+    return F.call_function("regexp_extract", value, pattern, F.lit(1))
+
+
 def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """JSON text of the payload fields that the schema cannot hold, or null.
 
     A field is rescued when its key is not in the schema (matched exactly),
     or when it is a schema key whose non-null value did not parse.  Values
-    keep their JSON type, because they are carried as variants.
+    keep their JSON type and text: strings, objects and booleans are
+    written back from the parsed payload, numbers with the digits they were
+    sent with.
     """
     known = [f.name for f in schema.fields]
     fields = F.try_parse_json(value).try_cast("map<string,variant>")
@@ -70,4 +85,12 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
         return ~k.isin(known) | bad
 
     kept = F.map_filter(fields, misfit)
-    return F.when(F.size(kept) > 0, F.to_json(kept))
+
+    def as_json(e: Column) -> Column:
+        number = F.schema_of_variant(e["value"]).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+        raw = _raw_number(value, e["key"])
+        text = F.when(number & (raw != F.lit("")), raw).otherwise(F.to_json(e["value"]))
+        return F.concat(_json_string(e["key"]), F.lit(":"), text)
+
+    body = F.array_join(F.transform(F.map_entries(kept), as_json), ",")
+    return F.when(F.size(kept) > 0, F.concat(F.lit("{"), body, F.lit("}")))

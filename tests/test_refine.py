@@ -1,4 +1,8 @@
+import json
 import math
+import re
+from collections import Counter
+from decimal import Decimal
 from datetime import datetime, timezone
 
 import pytest
@@ -56,7 +60,7 @@ def test_rescued_fields_keep_misfits(spark):
         '{"ID":2,"AN3":"NaN","TIMESTAMP":"not-a-time"}',
         '{"ID":3,"AN3":null,"TIMESTAMP":1700000000}',
     ]
-    import json
+
 
     got = to_silver_with_rescue(_bronze(spark, payloads)).orderBy("ID").collect()
     assert json.loads(got[0]["_rescued"]) == {"FW": "4.4.7", "GRID_HZ": 49.94, "AN7": "ERR"}
@@ -84,3 +88,57 @@ def test_gold_readings_layers_partition_bronze(spark, sf_small):
     gold = readings.gold_readings(spark, sf_small)
     assert gold.columns == ["ID", "TIMESTAMP", "AN3", "SPEED", "STATUS"]
     assert gold.count() >= silver
+
+
+_TS = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+_NUMERIC = ["AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10", "SPEED", "TORQUE", "ID"]
+
+
+def _canon(obj):
+    # Numbers keep the digits they were written with.
+    return json.dumps({k: str(v) if isinstance(v, Decimal) else v for k, v in obj.items()}, sort_keys=True)
+
+
+def _is_number(v):
+    return isinstance(v, (int, float, Decimal)) and not isinstance(v, bool)
+
+
+def _fits(key, v):
+    if v is None:
+        return True
+    if key == "TIMESTAMP":
+        if isinstance(v, int) and not isinstance(v, bool):
+            return True
+        if isinstance(v, str) and _TS.match(v):
+            try:
+                datetime.fromisoformat(v.replace("Z", "+00:00").replace(" ", "T"))
+                return True
+            except ValueError:
+                return False
+        return False
+    return _is_number(v) or v == "NaN"
+
+
+def _brute_force_rescue(payloads):
+    out = Counter()
+    for text in payloads:
+        try:
+            obj = json.loads(text, parse_float=Decimal)
+        except (ValueError, TypeError):
+            continue
+        if not isinstance(obj, dict) or not (_is_number(obj.get("ID")) or obj.get("ID") == "NaN"):
+            continue
+        known = set(_NUMERIC) | {"TIMESTAMP"}
+        rescued = {k: v for k, v in obj.items() if k not in known or not _fits(k, v)}
+        out[(float(obj["ID"]), _canon(rescued) if rescued else None)] += 1
+    return out
+
+
+def test_rescued_fields_match_a_brute_force_parse(spark, sf_mid):
+    records = spark.read.parquet(f"{sf_mid}/turbine_records.parquet")
+    payloads = [None if r["data"] is None else bytes(r["data"]).decode("utf-8") for r in records.select("data").collect()]
+    got = Counter(
+        (r["ID"], _canon(json.loads(r["_rescued"], parse_float=Decimal)) if r["_rescued"] else None)
+        for r in to_silver_with_rescue(to_bronze(records)).collect()
+    )
+    assert got == _brute_force_rescue(payloads)

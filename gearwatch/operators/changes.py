@@ -11,17 +11,18 @@ A versioned table is a folder with three parts:
 * ``snapshots/version=N/write=W/`` holds the live rows as of ``N``, written
   by compaction, so a read starts from the newest snapshot instead of
   replaying every change since the table was created.
-* ``_versions/version=N/`` holds one JSON commit row per write: operation,
+* ``_versions/N.json`` holds one JSON commit row per write: operation,
   time, user, row counts, parameters, schema and the folders it wrote.  It
-  is written last, so a write that dies half way is never seen: readers and
-  the next writer only look at committed versions.
+  is written last, under a hidden name and then renamed, so a write that
+  dies half way is never seen and two writers cannot both commit a
+  version: readers and the next writer only look at committed versions.
 
 Reading version ``n`` is the newest snapshot at or before ``n``, plus the
 added rows of later versions up to ``n``, minus their removals (one
 anti-join on the row keys).  Every read is a Spark plan over exactly the
 folders of committed writes, so nothing but the small commit log reaches
-the driver.  One writer at a time is assumed; a second writer racing for
-the same version fails when it finds the version committed.
+the driver.  A second writer racing for the same version fails at its
+commit (``ConcurrentWrite``) instead of overwriting the first.
 """
 
 from __future__ import annotations
@@ -80,6 +81,14 @@ class AmbiguousMerge(ValueError):
     """Two source rows match one target row in a merge."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed the version this write wanted."""
+
+
+# Commit files never change once written, so parsed commits are cached by path.
+_COMMIT_CACHE: dict = {}
+
+
 @dataclass(frozen=True)
 class Commit:
     """One committed write, as recorded in the commit log."""
@@ -100,6 +109,25 @@ class Commit:
     source_files: tuple
 
 
+def _commit_from_json(r: dict) -> Commit:
+    return Commit(
+        version=r["version"],
+        operation=r["operation"],
+        rows_added=r.get("rows_added") or 0,
+        rows_removed=r.get("rows_removed") or 0,
+        rows_inserted=r.get("rows_inserted") or 0,
+        rows_updated=r.get("rows_updated") or 0,
+        rows_deleted=r.get("rows_deleted") or 0,
+        params=dict(r.get("params") or {}),
+        schema=T.StructType.fromJson(json.loads(r["schema_json"])),
+        change_paths=tuple(r.get("change_paths") or ()),
+        snapshot_path=r.get("snapshot_path"),
+        stream_query=r.get("stream_query"),
+        stream_batch=r.get("stream_batch"),
+        source_files=tuple(r.get("source_files") or ()),
+    )
+
+
 def _schema_fields_match(a: T.StructType, b: T.StructType) -> bool:
     return {f.name: f.dataType for f in a.fields} == {f.name: f.dataType for f in b.fields}
 
@@ -121,35 +149,37 @@ class VersionedTable:
     def log_dir(self) -> str:
         return f"{self.path}/_versions"
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.log_dir)
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def commits(self) -> list[Commit]:
-        """Committed writes, oldest first (one small row per write)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir).collect()
-        except Exception as err:  # the table has never been written
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """Committed writes, oldest first.
+
+        Each commit is one small immutable JSON file, read on the driver
+        through the cluster's file system (no Spark job) and cached by path.
+        """
+        jvm, path, fs = self._fs()
+        if not fs.exists(path):
+            return []
         out = []
-        for r in sorted(rows, key=lambda r: r["version"]):
-            out.append(
-                Commit(
-                    version=r["version"],
-                    operation=r["operation"],
-                    rows_added=r["rows_added"] or 0,
-                    rows_removed=r["rows_removed"] or 0,
-                    rows_inserted=r["rows_inserted"] or 0,
-                    rows_updated=r["rows_updated"] or 0,
-                    rows_deleted=r["rows_deleted"] or 0,
-                    params=dict(r["params"] or {}),
-                    schema=T.StructType.fromJson(json.loads(r["schema_json"])),
-                    change_paths=tuple(r["change_paths"] or ()),
-                    snapshot_path=r["snapshot_path"],
-                    stream_query=r["stream_query"],
-                    stream_batch=r["stream_batch"],
-                    source_files=tuple(r["source_files"] or ()),
-                )
-            )
-        return out
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith((".", "_")):
+                continue
+            full = status.getPath().toString()
+            commit = _COMMIT_CACHE.get(full)
+            if commit is None:
+                stream = fs.open(status.getPath())
+                try:
+                    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                finally:
+                    stream.close()
+                commit = _commit_from_json(json.loads(text))
+                _COMMIT_CACHE[full] = commit
+            out.append(commit)
+        return sorted(out, key=lambda c: c.version)
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -174,10 +204,16 @@ class VersionedTable:
         raise VersionNotFound(f"table {self.name} has no version {version}; latest is {commits[-1].version}")
 
     def _write_commit(self, version: int, operation: str, schema: T.StructType, **fields) -> int:
+        """Publish version ``version``: write its JSON to a hidden name, then rename.
+
+        The rename makes the version appear whole, and it fails when another
+        writer committed the same version first, so two writers can never
+        both own a version.
+        """
         row = {
             "version": version,
             "operation": operation,
-            "committed_at": datetime.now(timezone.utc),
+            "committed_at": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
             "user_name": self.spark.sparkContext.sparkUser(),
             "rows_added": fields.get("rows_added", 0),
             "rows_removed": fields.get("rows_removed", 0),
@@ -192,8 +228,18 @@ class VersionedTable:
             "stream_batch": fields.get("stream_batch"),
             "source_files": list(fields.get("source_files") or []),
         }
-        df = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-        df.write.mode("overwrite").json(f"{self.log_dir}/version={version}")
+        jvm, path, fs = self._fs()
+        fs.mkdirs(path)
+        final = jvm.org.apache.hadoop.fs.Path(path, f"{version:020d}.json")
+        temp = jvm.org.apache.hadoop.fs.Path(path, f".{version:020d}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray((json.dumps(row) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(temp, final):
+            fs.delete(temp, False)
+            raise ConcurrentWrite(f"version {version} of {self.name} was committed by another writer")
         return version
 
     def _next_version(self, commits: list[Commit]) -> int:
@@ -291,15 +337,20 @@ class VersionedTable:
         for i, frame in enumerate(frames):
             path = f"{self.path}/changes/version={version}/write={write_id}-{i}"
             frame.write.mode("overwrite").parquet(path)
-            got = self.spark.read.parquet(path).groupBy("_op").count().collect()
-            n = 0
-            for r in got:
-                counts[r["_op"]] += r["count"]
-                n += r["count"]
-            if n:
+            got = self._count_ops(path)
+            for op, n in got.items():
+                counts[op] += n
+            if sum(got.values()):
                 paths.append(path)
         return paths, counts
 
+    def _count_ops(self, path: str) -> dict:
+        """Rows per change kind in one written folder (one small global aggregate)."""
+        r = self.spark.read.parquet(path).agg(
+            *[F.count(F.when(F.col("_op") == F.lit(op), 1)).alias(op) for op in (OP_APPEND, OP_ADD, OP_REMOVE)]
+        ).first()
+        return {op: r[op] for op in (OP_APPEND, OP_ADD, OP_REMOVE)}
+
     def _with_new_keys(self, df: DataFrame, version: int, write_index: int, op: str | Column) -> DataFrame:
         op_col = op if isinstance(op, Column) else F.lit(op)
         return df.withColumns(
@@ -350,6 +401,7 @@ class VersionedTable:
         source: str | None = None,
         params: dict | None = None,
         optimize_write: bool = False,
+        commits: list[Commit] | None = None,
     ) -> int:
         """Append rows as a new version; return its number.
 
@@ -357,9 +409,10 @@ class VersionedTable:
         the table's; ``'evolve'`` widens the table with new columns, which
         older rows read as null.  A streaming batch passes ``stream_query``
         and ``stream_batch``: a batch that was already committed (a replay
-        after a failure) is skipped and its earlier version returned.
+        after a failure) is skipped and its earlier version returned.  A
+        caller that has just read the commit log may pass it as ``commits``.
         """
-        commits = self.commits()
+        commits = self.commits() if commits is None else commits
         if stream_query is not None:
             for c in commits:
                 if c.stream_query == stream_query and c.stream_batch == stream_batch:
@@ -580,11 +633,10 @@ class VersionedTable:
         counts = {OP_APPEND: 0, OP_ADD: 0, OP_REMOVE: 0}
         paths = []
         for p in (first, second):
-            n = 0
-            for r in self.spark.read.parquet(p).groupBy("_op").count().collect():
-                counts[r["_op"]] += r["count"]
-                n += r["count"]
-            if n:
+            got = self._count_ops(p)
+            for op, n in got.items():
+                counts[op] += n
+            if sum(got.values()):
                 paths.append(p)
         updated = counts[OP_ADD]
         return self._write_commit(

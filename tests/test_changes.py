@@ -153,3 +153,15 @@ def test_random_changes_match_a_list_model(spark, seq):
         snapshots[t.latest_version()] = list(model)
     for v, rows in snapshots.items():
         assert _rows(t.read(v)) == Counter(rows)
+
+
+def test_a_racing_writer_cannot_take_a_committed_version(spark):
+    from gearwatch.operators.changes import ConcurrentWrite
+
+    t = _table(spark)
+    other = VersionedTable(spark, t.path)
+    stale = other.commits()
+    t.append(spark.createDataFrame([(1, "a")], SCHEMA))
+    with pytest.raises(ConcurrentWrite):
+        other.append(spark.createDataFrame([(2, "b")], SCHEMA), commits=stale)
+    assert _rows(t.read()) == Counter({(1, "a"): 1})

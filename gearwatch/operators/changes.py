@@ -301,6 +301,16 @@ class VersionedTable:
         schema = self._commit_at(commits, version).schema
         return self._rows(version, commits).select(*[f.name for f in schema.fields])
 
+    def register_view(self, view: str | None = None, version: int | None = None) -> str:
+        """Expose a version (latest by default) to SQL as a temporary view; return its name.
+
+        ``SELECT ... FROM turbine_gold`` reads the latest version, and
+        ``register_view("turbine_gold_v1", 1)`` stands in for ``VERSION AS OF 1``.
+        """
+        view = view or self.name
+        self.read(version).createOrReplaceTempView(view)
+        return view
+
     def history(self) -> DataFrame:
         """One row per committed write, newest first."""
         log = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir)

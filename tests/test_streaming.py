@@ -24,8 +24,8 @@ def _status(spark, folder, rows):
     spark.createDataFrame(rows, "ID int, STATUS string").coalesce(1).write.mode("overwrite").parquet(folder)
 
 
-def _start(spark, root, records_dir, status_dir):
-    ingest = TurbineIngest(spark, root)
+def _start(spark, root, records_dir, status_dir, database=None):
+    ingest = TurbineIngest(spark, root, database=database)
     ingest.load_status(status_dir)
     schema = spark.createDataFrame([], ENVELOPE).schema
     opts = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
@@ -87,3 +87,27 @@ def test_appends_feed_skips_deletes_and_updates(spark):
         feed.stop()
     got = sorted((r["ID"], r["STATUS"]) for r in feed.read().collect())
     assert got == [(1.0, "a"), (2.0, "b"), (3.0, "c")]
+
+
+def test_layers_are_queryable_in_sql(spark):
+    base = tempfile.mkdtemp(prefix="sql-")
+    records, status, root = f"{base}/records", f"{base}/status", f"{base}/ingest"
+    _records(spark, f"{records}/r1", [(500, "2026-06-01T00:00:00Z"), (500, "2026-06-01T00:00:02Z"), (7, "2026-06-01T00:00:01Z")])
+    _status(spark, f"{status}/s1", [(500, "healthy")])
+    ingest = _start(spark, root, records, status, database="turbines_sql_test")
+    try:
+        ingest.drain()
+    finally:
+        ingest.stop()
+    ingest.register_views()
+    assert spark.sql("SELECT count(*) AS n FROM turbine_gold WHERE ID = 500").first()["n"] == 2
+    from pyspark.sql import functions as F
+
+    ingest.gold.delete(F.col("ID") == 500)
+    ingest.gold.register_view()
+    ingest.gold.register_view("turbine_gold_v1", 1)
+    assert spark.sql("SELECT count(*) AS n FROM turbine_gold WHERE ID = 500").first()["n"] == 0
+    assert spark.sql("SELECT count(*) AS n FROM turbine_gold_v1 WHERE ID = 500").first()["n"] == 2
+    assert spark.sql("SELECT count(*) AS n FROM turbine_silver").first()["n"] == 3
+    assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_silver").first()["n"] == 3
+    assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_bronze").first()["n"] == 4

@@ -3,9 +3,6 @@ import os
 import tempfile
 import time
 
-import pytest
-from pyspark.sql import functions as F
-
 from gearwatch.operators.changes import VersionedTable
 from gearwatch.schemas import ML_SCHEMA, STATUS_SCHEMA
 from gearwatch.sources.files import infer_drop_schema, list_files, load_files_once

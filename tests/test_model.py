@@ -3,10 +3,9 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from gearwatch.operators import features as feat
-from gearwatch.operators import metrics, model, registry, scoring
+from gearwatch.operators import metrics, registry, scoring
 from gearwatch.plans import training
 from gearwatch.schemas import CHANNELS
 

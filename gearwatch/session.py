@@ -70,3 +70,22 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the cluster's file system."""
     p, fs = _hadoop_path(spark, path)
     fs.mkdirs(p)
+
+
+def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The persistent id Spark keeps in a streaming checkpoint's metadata file.
+
+    The id stays the same across restarts from one checkpoint and changes
+    with a new checkpoint, so it tells a replayed micro-batch from a new
+    query's batch with the same number.
+    """
+    import json
+
+    jvm = spark.sparkContext._jvm
+    p, fs = _hadoop_path(spark, f"{checkpoint.rstrip('/')}/metadata")
+    stream = fs.open(p)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text.splitlines()[0])["id"]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gearwatch.operators.changes import LOG_SCHEMA, VersionedTable
+from gearwatch.session import checkpoint_query_id
 
 
 @dataclass
@@ -64,7 +65,8 @@ def start_appends_feed(
         rows = table.appended_rows(versions)
         out = transform(rows) if transform else rows
         sink.create(out.schema)
-        sink.append(out, schema_mode="evolve", stream_query=name, stream_batch=batch_id)
+        query = f"{name}:{checkpoint_query_id(spark, checkpoint)}"
+        sink.append(out, schema_mode="evolve", stream_query=query, stream_batch=batch_id)
 
     writer = log.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:

@@ -108,3 +108,15 @@ def test_auto_compaction_keeps_small_files_below_threshold(spark):
     assert ing.table.small_files(1 << 20) <= 2
     ops = [c.operation for c in ing.table.commits()]
     assert "OPTIMIZE" in ops
+
+
+def test_a_new_checkpoint_is_a_new_query_not_a_replay(spark):
+    root = tempfile.mkdtemp(prefix="drop-")
+    drop = f"{root}/drop"
+    _write(spark, f"{drop}/f1", [_ml_row(1), _ml_row(2)], ML, time.time() - 10)
+    for cp in ("cp1", "cp1", "cp2"):
+        ing = start_drop_ingest(spark, drop, f"{root}/t", f"{root}/s", f"{root}/{cp}", trigger={"availableNow": True})
+        ing.wait()
+    # The same checkpoint twice loads the file once; a second checkpoint loads it again.
+    assert ing.table.read().count() == 4
+    assert batches_report(ing.table).count() == 2

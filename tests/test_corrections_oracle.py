@@ -25,6 +25,9 @@ def test_history_lists_every_write(spark, sf_small):
     rows = table.history().collect()
     assert [r["version"] for r in rows] == [5, 4, 3, 2, 1, 0]
     assert [r["operation"] for r in rows] == ["UPDATE", "MERGE", "DELETE", "APPEND", "APPEND", "CREATE"]
+    assert all(r["committed_at"] is not None and r["user_name"] for r in rows)
+    times = [r["committed_at"] for r in reversed(rows)]
+    assert times == sorted(times)
     total = 0
     for r in reversed(rows):
         total += r["rows_added"] - r["rows_removed"]

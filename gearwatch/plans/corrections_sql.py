@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the correction jobs on gold, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the correction jobs on gold, used to test them."""
 
 from gearwatch.plans.readings_sql import GOLD_SQL, gold_sql
 

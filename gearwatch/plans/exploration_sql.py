@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiles, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the profiles, used to test them."""
 
 _COLS = ["ID", "AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10", "SPEED"]
 _CH = _COLS[1:9]

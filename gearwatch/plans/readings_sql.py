@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the readings jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the readings jobs, used to test them.
 
 Each statement reads the input tables registered as views under their own
 names and states, in plain SQL, what the matching Spark job returns.

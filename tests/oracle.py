@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the input tables and compare with Spark."""
+"""Run expected-result SQL in DuckDB over the input tables and compare with Spark."""
 
 import math
 import os

@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_corrections_match_reference_sql(spark, sf_mid, job, sql):
+def test_corrections_match_expected_sql(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), duck(sf_mid), sql)
 
 

@@ -14,6 +14,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_profiles_match_reference_sql(spark, data_dir, folder, job, sql):
+def test_profiles_match_expected_sql(spark, data_dir, folder, job, sql):
     path = f"{data_dir}/{folder}"
     assert_same_rows(job(spark, path), duck(path), sql)

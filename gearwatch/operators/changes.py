@@ -11,7 +11,8 @@ A versioned table is a folder with three parts:
 * ``snapshots/version=N/write=W/`` holds the live rows as of ``N``, written
   by compaction, so a read starts from the newest snapshot instead of
   replaying every change since the table was created.
-* ``_versions/N.json`` holds one JSON commit row per write: operation,
+* ``_versions/B/N.json`` holds one JSON commit row per write (``B`` is the
+  block of 1,000 versions ``N`` falls in): operation,
   time, user, row counts, parameters, schema and the folders it wrote.  It
   is written last, under a hidden name and then renamed, so a write that
   dies half way is never seen and two writers cannot both commit a
@@ -88,6 +89,9 @@ class ConcurrentWrite(RuntimeError):
 # Commit files never change once written, so parsed commits are cached by path.
 _COMMIT_CACHE: dict = {}
 
+# Commit files are grouped in folders of this many versions.
+LOG_BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -154,31 +158,61 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.log_dir)
         return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def commits(self) -> list[Commit]:
-        """Committed writes, oldest first.
+    @property
+    def log_glob(self) -> str:
+        """Glob matching every commit file, for Spark readers of the log."""
+        return f"{self.log_dir}/*/*.json"
 
-        Each commit is one small immutable JSON file, read on the driver
-        through the cluster's file system (no Spark job) and cached by path.
-        """
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
+    def _read_text(self, jvm, fs, path) -> str:
+        stream = fs.open(path)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _block_commits(self, jvm, fs, block_dir) -> list[Commit]:
         out = []
-        for status in fs.listStatus(path):
+        for status in fs.listStatus(block_dir):
             name = status.getPath().getName()
             if not name.endswith(".json") or name.startswith((".", "_")):
                 continue
             full = status.getPath().toString()
             commit = _COMMIT_CACHE.get(full)
             if commit is None:
-                stream = fs.open(status.getPath())
-                try:
-                    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                commit = _commit_from_json(json.loads(text))
+                commit = _commit_from_json(json.loads(self._read_text(jvm, fs, status.getPath())))
                 _COMMIT_CACHE[full] = commit
             out.append(commit)
+        return out
+
+    def commits(self) -> list[Commit]:
+        """Committed writes, oldest first.
+
+        Each commit is one small immutable JSON file, in blocks of
+        ``LOG_BLOCK`` versions; a full block also has a one-file summary.  A
+        read lists the block folders, takes each full block from its summary
+        and lists only the newest block, so its cost does not grow with the
+        table's age.  Files are read on the driver through the cluster's
+        file system (no Spark job) and cached, since they never change.
+        """
+        jvm, path, fs = self._fs()
+        if not fs.exists(path):
+            return []
+        blocks = sorted(
+            st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().isdigit()
+        )
+        out = []
+        for i, block in enumerate(blocks):
+            summary_key = f"{self.path}/_version_blocks/{block}.json"
+            cached = _COMMIT_CACHE.get(summary_key)
+            if cached is None and i < len(blocks) - 1:
+                summary = jvm.org.apache.hadoop.fs.Path(summary_key)
+                if fs.exists(summary):
+                    cached = [_commit_from_json(json.loads(line)) for line in self._read_text(jvm, fs, summary).splitlines() if line]
+                    _COMMIT_CACHE[summary_key] = cached
+            if cached is not None:
+                out.extend(cached)
+            else:
+                out.extend(self._block_commits(jvm, fs, jvm.org.apache.hadoop.fs.Path(path, block)))
         return sorted(out, key=lambda c: c.version)
 
     def exists(self) -> bool:
@@ -229,18 +263,33 @@ class VersionedTable:
             "source_files": list(fields.get("source_files") or []),
         }
         jvm, path, fs = self._fs()
-        fs.mkdirs(path)
-        final = jvm.org.apache.hadoop.fs.Path(path, f"{version:020d}.json")
-        temp = jvm.org.apache.hadoop.fs.Path(path, f".{version:020d}.{uuid.uuid4().hex}.tmp")
+        block = jvm.org.apache.hadoop.fs.Path(path, f"{version // LOG_BLOCK:08d}")
+        fs.mkdirs(block)
+        final = jvm.org.apache.hadoop.fs.Path(block, f"{version:020d}.json")
+        if not self._publish(jvm, fs, final, json.dumps(row) + "\n"):
+            raise ConcurrentWrite(f"version {version} of {self.name} was committed by another writer")
+        if version % LOG_BLOCK == LOG_BLOCK - 1:
+            # The block is full: summarise it in one file for later readers.
+            done = sorted(self._block_commits(jvm, fs, block), key=lambda c: c.version)
+            rows = [json.loads(self._read_text(jvm, fs, jvm.org.apache.hadoop.fs.Path(block, f"{c.version:020d}.json")))
+                    for c in done]
+            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_version_blocks/{version // LOG_BLOCK:08d}.json")
+            fs.mkdirs(target.getParent())
+            self._publish(jvm, fs, target, "".join(json.dumps(r) + "\n" for r in rows))
+        return version
+
+    def _publish(self, jvm, fs, final, text: str) -> bool:
+        """Write ``text`` under a hidden name and rename it to ``final``; False if ``final`` exists."""
+        temp = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
         out = fs.create(temp, False)
         try:
-            out.write(bytearray((json.dumps(row) + "\n").encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
         if fs.exists(final) or not fs.rename(temp, final):
             fs.delete(temp, False)
-            raise ConcurrentWrite(f"version {version} of {self.name} was committed by another writer")
-        return version
+            return False
+        return True
 
     def _next_version(self, commits: list[Commit]) -> int:
         if not commits:
@@ -313,7 +362,7 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per committed write, newest first."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir)
+        log = self.spark.read.schema(LOG_SCHEMA).json(self.log_glob)
         return log.select(
             "version", "operation", "rows_added", "rows_removed", "committed_at", "user_name"
         ).orderBy(F.desc("version"))

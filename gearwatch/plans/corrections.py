@@ -72,7 +72,7 @@ def run_fix_scenario(
 def scenario_summary(table: VersionedTable) -> DataFrame:
     """One row per version: operation, rows after it, and rows it affected."""
     log = table.spark.read.schema("version long, operation string, rows_added long, rows_removed long, "
-                                  "rows_inserted long, rows_updated long, rows_deleted long").json(table.log_dir)
+                                  "rows_inserted long, rows_updated long, rows_deleted long").json(table.log_glob)
     # The commit log holds one row per write, so this window is tiny.
     upto = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     affected = (

@@ -54,7 +54,7 @@ def start_appends_feed(
     if not table.exists():
         raise ValueError(f"create {table.name} before streaming its appends")
     sink = VersionedTable(spark, sink_path, f"{table.name}_appends")
-    log = spark.readStream.schema(LOG_SCHEMA).json(table.log_dir)
+    log = spark.readStream.schema(LOG_SCHEMA).json(table.log_glob)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per committed write of the upstream table.

@@ -165,3 +165,22 @@ def test_a_racing_writer_cannot_take_a_committed_version(spark):
     with pytest.raises(ConcurrentWrite):
         other.append(spark.createDataFrame([(2, "b")], SCHEMA), commits=stale)
     assert _rows(t.read()) == Counter({(1, "a"): 1})
+
+
+def test_commit_log_blocks_and_summaries(spark, monkeypatch):
+    from gearwatch.operators import changes
+
+    monkeypatch.setattr(changes, "LOG_BLOCK", 3)
+    t = _table(spark)
+    for i in range(7):
+        t.append(spark.createDataFrame([(i, "x")], SCHEMA))
+    t.delete(F.col("k") == 0)
+    monkeypatch.setattr(changes, "_COMMIT_CACHE", {})
+    fresh = VersionedTable(spark, t.path)
+    assert [c.version for c in fresh.commits()] == list(range(9))
+    assert fresh.read(7).count() == 7 and fresh.read().count() == 6
+    assert fresh.history().count() == 9
+    import os
+
+    names = sorted(n for n in os.listdir(f"{t.path}/_version_blocks") if not n.startswith("."))
+    assert names == ["00000000.json", "00000001.json", "00000002.json"]

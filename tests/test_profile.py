@@ -55,3 +55,14 @@ def test_approximate_profile_is_within_bounds(spark, sf_mid):
             exact_rank = max(1, math.ceil(q * m - 1e-9))
             ranks = [i + 1 for i, v in enumerate(vals) if v == a[key]]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * m
+
+
+def test_categorical_ranks_many_values_across_partitions(spark):
+    rows = [(f"v{i % 500:03d}",) for i in range(5000)] + [("v000",)] * 7 + [(None,)] * 7
+    df = spark.createDataFrame(rows, "STATUS string").repartition(6)
+    got = profile.profile_categorical(df).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 502))
+    assert (got[0]["value"], got[0]["rows"]) == ("v000", 17)
+    assert got[-1]["value"] is None and got[-1]["rows"] == 7
+    assert [r["value"] for r in got[1:4]] == ["v001", "v002", "v003"]
+    assert abs(sum(r["share"] for r in got) - 1.0) < 1e-9

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.session import ensure_checkpoint_dir
+
 _INDEX_BITS = 33
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... in the total ``order`` given."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     numbered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("_id", _INDEX_BITS)
     sizes = sorted((r["p"], r["n"]) for r in numbered.groupBy(part.alias("p")).count().withColumnRenamed("count", "n").collect())

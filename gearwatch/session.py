@@ -26,6 +26,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared root; return that folder."""
+    root = shared_root(spark)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        sc.setCheckpointDir(f"{root}/dataframe-checkpoints")
+        current = sc.getCheckpointDir()
+    return current
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/gearwatch-runs/{label}-{uuid.uuid4().hex[:12]}"

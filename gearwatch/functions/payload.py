@@ -17,8 +17,16 @@ from gearwatch.schemas import PAYLOAD_SCHEMA
 # fraction), and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# JSON timestamps without a zone are read as UTC, whatever the session zone.
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Payload timestamps: a date, 'T' or a space, a time with up to six fraction
+# digits, and an optional 'Z' or +hh:mm offset.  Without a zone they are UTC,
+# whatever the session zone; anything else is null (no lenient fallback).
+TIMESTAMP_PATTERN = "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][XXX]"
+JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "mode": "PERMISSIVE",
+    "timestampFormat": TIMESTAMP_PATTERN,
+    "enableDateTimeParsingFallback": "false",
+}
 
 
 def strip_blanks(c: Column) -> Column:
@@ -66,6 +74,22 @@ def _raw_number(value: Column, key: Column) -> Column:
     return F.call_function("regexp_extract", value, pattern, F.lit(1))
 
 
+def strict_numbers(value: Column, parsed: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """``parsed`` with infinite values that were sent as text (``"Infinity"``) set to null.
+
+    Only a JSON number or the text ``"NaN"`` counts as a number.  The text
+    check runs only for infinite values, which are rare.
+    """
+    fields = []
+    for f in schema.fields:
+        v = parsed.getField(f.name)
+        if isinstance(f.dataType, T.DoubleType):
+            quoted = value.rlike(r'"' + f.name + r'"\s*:\s*"')
+            v = F.when((F.abs(v) == F.lit(float("inf"))) & quoted, F.lit(None).cast("double")).otherwise(v)
+        fields.append(v.alias(f.name))
+    return F.when(parsed.isNotNull(), F.struct(*fields))
+
+
 def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """JSON text of the payload fields that the schema cannot hold, or null.
 

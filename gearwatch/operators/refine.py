@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields
+from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields, strict_numbers
 from gearwatch.operators.joins import broadcast_if_small
-from gearwatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from gearwatch.schemas import GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 
 def to_bronze(records: DataFrame, key_col: str = "partitionKey", data_col: str = "data", carry=()) -> DataFrame:
@@ -35,7 +35,8 @@ def parse_once(bronze: DataFrame, schema=None, keep=("value",)) -> DataFrame:
     ``inline`` is a boundary the optimizer keeps, so each payload is parsed
     once and the filter runs on the result.
     """
-    parsed = parse_payload(F.col("value")) if schema is None else parse_payload(F.col("value"), schema)
+    schema = PAYLOAD_SCHEMA if schema is None else schema
+    parsed = strict_numbers(F.col("value"), parse_payload(F.col("value"), schema), schema)
     return bronze.select(F.inline(F.array(F.struct(parsed.alias("_payload"), *keep))))
 
 
@@ -53,8 +54,8 @@ def to_silver(bronze: DataFrame, carry=()) -> DataFrame:
 
 def payload_rejects(bronze: DataFrame) -> DataFrame:
     """The bronze rows that silver drops, unchanged, to find bad senders."""
-    id_only = parse_payload(F.col("value")).getField("ID")
-    return bronze.where(id_only.isNull()).select("key", "value")
+    parsed = parse_once(bronze, SILVER_SCHEMA, keep=("key", "value"))
+    return parsed.where(F.col("_payload.ID").isNull()).select("key", "value")
 
 
 def to_silver_with_rescue(bronze: DataFrame) -> DataFrame:

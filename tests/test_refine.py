@@ -36,10 +36,15 @@ def test_silver_parsing_edge_cases(spark):
         '{"ID":1,"TIMESTAMP":"2026-06-06T15:55:45.507123+02:00"}',
         '{"ID":1,"TIMESTAMP":"2026-13-45T99:00:00Z"}',
         '{"id":1}', '{"ID":"1"}', '[{"ID":1}]', '{"ID":1,"AN3":', "junk", "", None, "42", "null",
+        '{"ID":1,"TIMESTAMP":"2026-06-06"}', '{"ID":1,"AN3":"Infinity","TIMESTAMP":"2026-06-06T10:00:00.1234567Z"}',
+        '{"ID":1,"AN3":1e400,"TIMESTAMP":"2026-06-06T10:00:00 UTC"}', '{"ID":"Infinity"}',
     ]
     bronze = _bronze(spark, payloads)
     silver = to_silver(bronze).collect()
-    assert len(silver) == 10
+    assert len(silver) == 13
+    assert silver[10]["TIMESTAMP"] is None
+    assert silver[11]["AN3"] is None and silver[11]["TIMESTAMP"] is None
+    assert silver[12]["AN3"] == float("inf") and silver[12]["TIMESTAMP"] is None
     assert silver[0]["AN3"] == 2.5
     assert silver[0]["TIMESTAMP"] == datetime(2024, 1, 1)
     assert silver[2]["AN3"] is None

@@ -36,8 +36,10 @@ def parse_once(bronze: DataFrame, schema=None, keep=("value",)) -> DataFrame:
     once and the filter runs on the result.
     """
     schema = PAYLOAD_SCHEMA if schema is None else schema
-    parsed = strict_numbers(F.col("value"), parse_payload(F.col("value"), schema), schema)
-    return bronze.select(F.inline(F.array(F.struct(parsed.alias("_payload"), *keep))))
+    extra = [c for c in keep if c != "value"]
+    raw = bronze.select(parse_payload(F.col("value"), schema).alias("_raw"), "value", *extra)
+    parsed = strict_numbers(F.col("value"), F.col("_raw"), schema)
+    return raw.select(F.inline(F.array(F.struct(parsed.alias("_payload"), *keep))))
 
 
 def to_silver(bronze: DataFrame, carry=()) -> DataFrame:

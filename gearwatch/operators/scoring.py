@@ -2,9 +2,10 @@
 
 MLlib models live in the JVM, so a Python UDF cannot call them.  Frames
 are scored with ``PipelineModel.transform``.  For column and SQL use, the
-fitted trees are read back from the saved model and compiled into one
-Spark expression (nested ``CASE`` per tree, the scaler applied first), so
-scoring stays inside whole-stage code generation and needs no Python.
+fitted trees are read back from the saved model.  A small model is
+compiled into one Spark expression (nested ``CASE`` per tree, the scaler
+applied first), so scoring stays inside whole-stage code generation; a
+large one is walked as node arrays in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearwatch.operators.features import all_channels_finite
 from gearwatch.operators.model import label_names, scoring_model
@@ -101,10 +105,80 @@ def forecast_sql(spark: SparkSession, model: PipelineModel, model_path: str, inp
     return f"CASE WHEN {valid} THEN CASE WHEN {margin} > 0.0D THEN 1.0D ELSE 0.0D END END"
 
 
+# Models with more tree nodes than this are scored by walking node arrays in
+# an Arrow-batched pandas UDF instead of one inlined SQL expression.
+MAX_INLINE_NODES = 2_000
+
+
+def _node_arrays(trees: dict) -> list[dict]:
+    """Each tree as numpy arrays indexed by node position, root first."""
+    out = []
+    for t in sorted(trees):
+        nodes = trees[t]
+        ids = sorted(nodes)
+        pos = {nid: i for i, nid in enumerate(ids)}
+        leaf = np.array([nodes[n]["leftChild"] < 0 for n in ids])
+        feature = np.array([0 if nodes[n]["leftChild"] < 0 else nodes[n]["split"]["featureIndex"] for n in ids])
+        threshold = np.array(
+            [0.0 if nodes[n]["leftChild"] < 0 else float(nodes[n]["split"]["leftCategoriesOrThreshold"][0]) for n in ids]
+        )
+        left = np.array([pos.get(nodes[n]["leftChild"], 0) for n in ids])
+        right = np.array([pos.get(nodes[n]["rightChild"], 0) for n in ids])
+        value = np.array([float(nodes[n]["prediction"]) for n in ids])
+        out.append({"root": pos[0] if 0 in pos else 0, "leaf": leaf, "feature": feature, "threshold": threshold,
+                    "left": left, "right": right, "value": value})
+    return out
+
+
+def forecast_udf(spark: SparkSession, model: PipelineModel, model_path: str):
+    """A pandas UDF of a struct of the eight channels: the label-index forecast.
+
+    Each Arrow batch is scaled as the fitted scaler does and walked through
+    every tree at once with numpy, one level per step.
+    """
+    gbt, scaler = _gbt_and_scaler(model)
+    std = scaler.std.toArray()
+    factors = np.array([0.0 if sd == 0 else 1.0 / float(sd) for sd in std])
+    trees = _node_arrays(tree_nodes(spark, model_path))
+    weights = [float(w) for w in gbt.treeWeights]
+
+    @F.pandas_udf(T.DoubleType())
+    def forecast(rows: pd.DataFrame) -> pd.Series:
+        x = rows[CHANNELS].to_numpy(dtype="float64", na_value=np.nan)
+        valid = ~np.isnan(x).any(axis=1)
+        feats = x * factors
+        margin = np.zeros(len(x))
+        for tree, w in zip(trees, weights):
+            at = np.full(len(x), tree["root"])
+            while True:
+                inner = ~tree["leaf"][at]
+                if not inner.any():
+                    break
+                cur = at[inner]
+                go_left = feats[inner, tree["feature"][cur]] <= tree["threshold"][cur]
+                at[inner] = np.where(go_left, tree["left"][cur], tree["right"][cur])
+            margin = margin + tree["value"][at] * w
+        out = np.where(margin > 0.0, 1.0, 0.0)
+        return pd.Series(np.where(valid, out, np.nan)).where(valid, None)
+
+    return forecast
+
+
+def _node_count(spark: SparkSession, model_path: str) -> int:
+    return sum(len(t) for t in tree_nodes(spark, model_path).values())
+
+
 def score_column(spark: SparkSession, model: PipelineModel, model_path: str, df: DataFrame) -> DataFrame:
-    """Score with the compiled expression: ``prediction`` and ``status_forecast`` columns."""
+    """Score as a column function: ``prediction`` and ``status_forecast`` columns.
+
+    Small models are one inlined expression; larger ones use the node-array
+    pandas UDF, so expression size never grows with tree depth.
+    """
     names = label_names(model)
-    pred = F.expr(forecast_sql(spark, model, model_path, [f"`{c}`" for c in CHANNELS]))
+    if _node_count(spark, model_path) <= MAX_INLINE_NODES:
+        pred = F.expr(forecast_sql(spark, model, model_path, [f"`{c}`" for c in CHANNELS]))
+    else:
+        pred = forecast_udf(spark, model, model_path)(F.struct(*[F.col(c).cast("double").alias(c) for c in CHANNELS]))
     out = df.withColumn("prediction", pred)
     return out.withColumn(
         "status_forecast", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
@@ -112,12 +186,16 @@ def score_column(spark: SparkSession, model: PipelineModel, model_path: str, df:
 
 
 def register_sql_function(spark: SparkSession, model: PipelineModel, model_path: str, name: str = "predict") -> str:
-    """Register ``name(struct(AN3, ..., AN10))`` as a temporary SQL function.
+    """Register ``name(struct(AN3, ..., AN10))`` as a SQL function; return its name.
 
-    The function body is the compiled tree expression; Spark inlines it
-    into the query plan, so it runs in generated code with no Python
-    worker.  Returns the function's name.
+    A small model becomes a temporary SQL function whose body is the
+    compiled tree expression, which Spark inlines into generated code.  A
+    model above ``MAX_INLINE_NODES`` nodes is registered as the node-array
+    pandas UDF instead.
     """
+    if _node_count(spark, model_path) > MAX_INLINE_NODES:
+        spark.udf.register(name, forecast_udf(spark, model, model_path))
+        return name
     fields = ", ".join(f"{c}: DOUBLE" for c in CHANNELS)
     body = forecast_sql(spark, model, model_path, [f"r.{c}" for c in CHANNELS])
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(r STRUCT<{fields}>) RETURNS DOUBLE RETURN {body}")

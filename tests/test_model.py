@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gearwatch.operators import features as feat
 from gearwatch.operators import metrics, registry, scoring
@@ -168,3 +169,18 @@ def test_split_meets_the_share_with_a_hot_group_of_copies(spark):
     assert out.count() == n and abs(test - 0.1 * n) <= 0.01 * n + 10
     hot = {r["split"]: r["count"] for r in out.where("STATUS = 'hot'").groupBy("split").count().collect()}
     assert hot == {"test": 100, "train": 900}
+
+
+def test_deep_models_score_through_node_arrays(spark, sf_mid, tmp_path, monkeypatch):
+    fitted, _, _ = training.fit_on_split(spark, sf_mid, depth=12)
+    path = str(tmp_path / "deep")
+    fitted.write().overwrite().save(path)
+    monkeypatch.setattr(scoring, "MAX_INLINE_NODES", 10)
+    table = training.ml_table(spark, sf_mid)
+    framed = Counter((r["ID"], r["TIMESTAMP"], r["prediction"]) for r in scoring.score_frame(fitted, table).collect())
+    column = scoring.score_column(spark, fitted, path, table)
+    assert framed == Counter((r["ID"], r["TIMESTAMP"], r["prediction"]) for r in column.collect())
+    fn = scoring.register_sql_function(spark, fitted, path, "predict_deep")
+    table.createOrReplaceTempView("ml_rows_deep")
+    sql = spark.sql(f"SELECT ID, TIMESTAMP, {fn}(struct({', '.join(CHANNELS)})) AS f FROM ml_rows_deep")
+    assert framed == Counter((r["ID"], r["TIMESTAMP"], r["f"]) for r in sql.collect())

@@ -579,7 +579,9 @@ class VersionedTable:
         schema = commits[-1].schema
         live = self._rows(None, commits)
         user_cols = [f.name for f in schema.fields]
-        target_keys = live.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+        # Copies of a key on the target side never change an anti-join, so
+        # they are combined map-side before the shuffle.
+        target_keys = live.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
         if null_safe:
             cond = [source[k].eqNullSafe(target_keys[f"_t_{k}"]) for k in keys]
             inserts = source.join(target_keys, cond, "left_anti").select(*user_cols)

@@ -32,7 +32,10 @@ def test_constant_all_null_and_empty_columns(spark):
     assert by["c"]["stddev"] == 0.0 and by["c"]["p50"] == 1.0
     assert by["n"]["mean"] is None and by["n"]["p25"] is None and by["n"]["n_values"] == 0
     empty = spark.createDataFrame([], "c double, n double")
-    assert profile.profile_numeric(empty, ["c"]).count() == 0
+    rows = profile.profile_numeric(empty, ["c", "n"]).collect()
+    assert sorted(r["column_name"] for r in rows) == ["c", "n"]
+    assert all(r["n_values"] == 0 and r["n_nulls"] == 0 and r["mean"] is None and r["p50"] is None for r in rows)
+    assert profile.profile_numeric(empty, ["c"], exact=False).first()["n_distinct"] == 0
     hist = profile.sensor_histograms(df.withColumnRenamed("c", "AN3"), channels=["AN3"]).collect()
     assert [(r["bin"], r["lower"], r["upper"], r["rows"]) for r in hist] == [(0, 1.0, 1.0, 2)]
     corr = profile.sensor_correlation(spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "AN3 double, AN4 double"), ["AN3", "AN4"]).first()

@@ -1,46 +1,65 @@
 """Forecast damage with the production model: frames, SQL, gold and streams.
 
-Each job trains the classifier on the labelled drop, logs the run with its
-saved model, registers it as the Production version, and then scores with
-the model the registry names, loaded back from the run's saved copy.
+Each job scores with the model the registry marks as Production, loaded
+back from the run's saved copy.  The first job on a folder of inputs that
+finds no saved Production model trains one on the labelled drop, logs the
+run with its saved model and registers it as the Production version.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.operators import scoring
+from gearwatch.operators import registry, scoring
 from gearwatch.operators.changes import VersionedTable
 from gearwatch.plans import training
 from gearwatch.plans.readings import gold_batch
 from gearwatch.schemas import GOLD_SCHEMA
-from gearwatch.session import new_run_dir
+from gearwatch.session import new_run_dir, path_exists, read_input, shared_root
 from gearwatch.streaming.feeds import start_appends_feed
 
 
-def production_scorer(spark: SparkSession, sf_dir: str, label: str = "forecast") -> tuple[PipelineModel, str]:
-    """Fit, log and promote a model; return the Production model and its saved path."""
-    store = training.seeded_store(spark, sf_dir, label)
-    fitted, _, test = training.fit_on_split(spark, sf_dir)
-    values, confusion, _ = training.evaluate(fitted, test)
-    run_id = store.log_run(values, {"model": training.MODEL_TAG}, confusion=confusion, model=fitted, max_depth=5)
-    store.register(run_id, training.MODEL_NAME)
+def _registry_root(spark: SparkSession, sf_dir: str) -> str:
+    """The persistent run store of one input folder, below the shared root."""
+    key = hashlib.sha1(sf_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/gearwatch-registry/{key}"
+
+
+def production_scorer(spark: SparkSession, sf_dir: str) -> tuple[PipelineModel, str]:
+    """The model the registry marks as Production, and its saved path.
+
+    The input folder's run store starts from the given run and registry
+    rows.  When its Production version has a saved model, that model is
+    loaded; otherwise one is fitted on the training split, evaluated on the
+    hold-out, logged with its metrics and model, and registered as the new
+    Production version first.
+    """
+    store = registry.RunStore(spark, _registry_root(spark, sf_dir))
+    store.seed(read_input(spark, sf_dir, "model_runs"), read_input(spark, sf_dir, "model_versions"))
     chosen = store.production_model(training.MODEL_NAME).first()
+    if chosen is None or not path_exists(spark, store.artifact_path(chosen["run_id"])):
+        fitted, _, test = training.fit_on_split(spark, sf_dir)
+        values, confusion, _ = training.evaluate(fitted, test)
+        run_id = store.log_run(values, {"model": training.MODEL_TAG}, confusion=confusion, model=fitted, max_depth=5)
+        store.register(run_id, training.MODEL_NAME)
+        chosen = store.production_model(training.MODEL_NAME).first()
     path = store.artifact_path(chosen["run_id"])
     return PipelineModel.load(path), path
 
 
 def score_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every training-table reading with the Production model's label index and status name."""
-    fitted, _ = production_scorer(spark, sf_dir, "score-column")
+    fitted, _ = production_scorer(spark, sf_dir)
     return scoring.score_frame(fitted, training.ml_table(spark, sf_dir))
 
 
 def score_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Production model as the SQL function ``predict`` over the training table."""
-    fitted, path = production_scorer(spark, sf_dir, "score-sql")
+    fitted, path = production_scorer(spark, sf_dir)
     fn = scoring.register_sql_function(spark, fitted, path, "predict")
     training.ml_table(spark, sf_dir).createOrReplaceTempView("turbine_gold_ml")
     names = ", ".join(f"'{n}'" for n in training.model.label_names(fitted))
@@ -55,7 +74,7 @@ def score_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_gold_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every gold reading with a forecast, whether or not its turbine has a status."""
-    fitted, _ = production_scorer(spark, sf_dir, "score-gold")
+    fitted, _ = production_scorer(spark, sf_dir)
     return scoring.score_frame(fitted, gold_batch(spark, sf_dir))
 
 
@@ -68,7 +87,7 @@ def forecast_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score gold rows as they are appended, into a forecasts table, exactly once each."""
-    fitted, _ = production_scorer(spark, sf_dir, "score-stream")
+    fitted, _ = production_scorer(spark, sf_dir)
     root = new_run_dir(spark, "score-stream")
     gold = VersionedTable(spark, f"{root}/turbine_gold", "turbine_gold")
     gold.create(GOLD_SCHEMA)

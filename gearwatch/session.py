@@ -8,6 +8,7 @@ we create a local folder and record it in the session.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -90,8 +91,6 @@ def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
     with a new checkpoint, so it tells a replayed micro-batch from a new
     query's batch with the same number.
     """
-    import json
-
     jvm = spark.sparkContext._jvm
     p, fs = _hadoop_path(spark, f"{checkpoint.rstrip('/')}/metadata")
     stream = fs.open(p)

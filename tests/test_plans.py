@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gearwatch.operators.changes import VersionedTable
-from gearwatch.plans import readings
+from gearwatch.plans import exploration, readings
 from gearwatch.schemas import GOLD_SCHEMA
 
 
@@ -33,3 +33,12 @@ def test_missing_readings_never_shuffles_gold(spark, sf_small):
     plan = _plan(readings.missing_readings(spark, sf_small))
     assert "SortMergeJoin" not in plan
     assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
+def test_aggregates_combine_map_side_before_shuffling(spark, sf_small):
+    density = _plan(exploration.sensor_pair_density(spark, sf_small))
+    assert "partial_count(1)" in density
+    profile = _plan(exploration.profile_numeric_approx(spark, sf_small))
+    assert "partial_percentile_approx" in profile and "partial_approx_count_distinct" in profile
+    per_turbine = _plan(readings.unknown_status_turbines(spark, sf_small))
+    assert per_turbine.index("partial_count(1)") > per_turbine.index("Exchange hashpartitioning(ID")

@@ -26,8 +26,13 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "timestampFormat": TIMESTAMP_PATTERN,
     "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
 }
 
+# The parser takes NaN and infinities without quotes, which JSON doesn't have,
+# for numbers.  Text that may hold one is checked by a strict parser first.
+BARE_WORD = r"[:,\[]\s*[-+]?(NaN|INF|Infinity)"
+
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
@@ -58,7 +63,8 @@ def parse_payload(value: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Colum
     fraction digits and an optional ``Z`` or offset (UTC when absent); a JSON
     integer is epoch seconds.  Text that is not a JSON object gives null.
     """
-    return F.from_json(value, schema, JSON_OPTIONS)
+    whole = value.rlike(r"}\s*$") & (~value.rlike(BARE_WORD) | F.try_parse_json(value).isNotNull())
+    return F.from_json(F.when(whole, value), schema, JSON_OPTIONS)
 
 
 def _json_string(c: Column) -> Column:
@@ -67,11 +73,17 @@ def _json_string(c: Column) -> Column:
     return as_array.substr(F.lit(2), F.length(as_array) - 2)
 
 
-def _raw_number(value: Column, key: Column) -> Column:
-    """The number text that follows ``"key":`` in the payload, exactly as sent."""
+def _top_level(value: Column) -> Column:
+    """The payload with objects inside it, up to two deep, cut out."""
+    inside = F.regexp_replace(value, r"^\s*\{", "")
+    return F.regexp_replace(F.regexp_replace(inside, r"\{[^{}]*\}", "null"), r"\{[^{}]*\}", "null")
+
+
+def _raw_number(top: Column, key: Column) -> Column:
+    """The number text that follows ``"key":``, exactly as sent."""
     escaped = F.call_function("regexp_replace", key, F.lit(r"([\\.^$|?*+()\[\]{}])"), F.lit(r"\\$1"))
     pattern = F.concat(F.lit('"'), escaped, F.lit(r'"\s*:\s*(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)'))
-    return F.call_function("regexp_extract", value, pattern, F.lit(1))
+    return F.call_function("regexp_extract", top, pattern, F.lit(1))
 
 
 def strict_numbers(value: Column, parsed: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
@@ -95,8 +107,7 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
 
     A field is rescued when its key is not in the schema (matched exactly),
     or when it is a schema key whose non-null value did not parse.  Values
-    keep their JSON type and text: strings, objects and booleans are
-    written back from the parsed payload, numbers with the digits they were
+    keep their JSON type and text; top-level numbers keep the digits they were
     sent with.
     """
     known = [f.name for f in schema.fields]
@@ -109,10 +120,11 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
         return ~k.isin(known) | bad
 
     kept = F.map_filter(fields, misfit)
+    top = _top_level(value)
 
     def as_json(e: Column) -> Column:
         number = F.schema_of_variant(e["value"]).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
-        raw = _raw_number(value, e["key"])
+        raw = _raw_number(top, e["key"])
         text = F.when(number & (raw != F.lit("")), raw).otherwise(F.to_json(e["value"]))
         return F.concat(_json_string(e["key"]), F.lit(":"), text)
 

@@ -38,7 +38,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearwatch.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 OP_APPEND = "append"
 OP_ADD = "add"
@@ -339,8 +338,6 @@ class VersionedTable:
             live = live.unionByName(f)
         if paths and removed > 0:
             removals = changes.where(F.col("_op") == OP_REMOVE).select(*ROW_KEYS)
-            if removed <= BROADCAST_ROW_LIMIT:
-                removals = F.broadcast(removals)
             live = live.join(removals, ROW_KEYS, "left_anti")
         return live
 
@@ -645,9 +642,8 @@ class VersionedTable:
             F.col(action_col).alias("_s_action"),
             *[F.col(c).alias(f"_s_{c}") for c in update_cols],
         )
-        src_b = broadcast_if_small(src)
-        cond = [live[k] == src_b[f"_s_{k}"] for k in keys]
-        matched = live.join(src_b, cond, "inner")
+        cond = [live[k] == src[f"_s_{k}"] for k in keys]
+        matched = live.join(src, cond, "inner")
         new_image = {
             c: (F.col(f"_s_{c}").cast(schema[c].dataType) if c in update_cols else F.col(c)) for c in user_cols
         }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.operators.joins import broadcast_if_small
 
 
 def reading_count(gold: DataFrame, turbine_id: float) -> DataFrame:
@@ -22,14 +21,13 @@ def missing_readings(fixes: DataFrame, gold: DataFrame, keys=("ID", "TIMESTAMP")
     """Correction rows naming a reading gold does not have (plain equality).
 
     The correction feed is small next to gold, so gold is first semi-joined
-    against the feed's keys (broadcast once their size is checked); only
-    the few matching keys meet the feed again.  Gold is never shuffled.
+    against the feed's keys; only the few matching keys meet the feed again.
     """
     keys = list(keys)
     wanted = fixes.select(*keys)
     for k in keys:
         wanted = wanted.where(F.col(k).isNotNull())
-    wanted = broadcast_if_small(wanted.distinct())
+    wanted = wanted.distinct()
     present = gold.select(*keys).join(wanted, keys, "left_semi").distinct()
     return fixes.join(present, keys, "left_anti").select(*fixes.columns)
 

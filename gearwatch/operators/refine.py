@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields, strict_numbers
-from gearwatch.operators.joins import broadcast_if_small
 from gearwatch.schemas import GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 
@@ -74,18 +73,15 @@ def status_rows(status_drop: DataFrame) -> DataFrame:
     return status_drop.select(F.col("ID").cast("int").alias("ID"), F.col("STATUS").cast("string").alias("STATUS"))
 
 
-def label_readings(silver: DataFrame, status: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def label_readings(silver: DataFrame, status: DataFrame) -> DataFrame:
     """Left-join readings to turbine status on ``ID``; gold keeps silver's ID.
 
     The integer status ID compares as a number with the double reading ID.
     Unknown turbines get a null STATUS, and two status rows for one turbine
-    give two gold rows per reading.  The status side is broadcast only when
-    its size has been checked, since a few turbines may send most readings
-    and a shuffle on ID would put them in one task.
+    give two gold rows per reading.  Adaptive execution picks the join by the
+    status rows' bytes and splits a turbine that sends most readings.
     """
     dim = status.select(F.col("ID").alias("_status_id"), "STATUS").where(F.col("_status_id").isNotNull())
-    if broadcast_check:
-        dim = broadcast_if_small(dim)
     joined = silver.join(dim, silver["ID"] == dim["_status_id"], "left")
     return joined.select(*[joined[c] for c in SILVER_COLUMNS], dim["STATUS"])
 
@@ -101,7 +97,6 @@ def label_readings_as_of(silver: DataFrame, status: DataFrame, arrived: str, loa
     dim = status.select(F.col("ID").alias("_status_id"), "STATUS", F.col(loaded).alias("_loaded")).where(
         F.col("_status_id").isNotNull()
     )
-    dim = broadcast_if_small(dim)
     cond = (silver["ID"] == dim["_status_id"]) & (dim["_loaded"] <= silver[arrived])
     joined = silver.join(dim, cond, "left")
     return joined.select(*[joined[c] for c in SILVER_COLUMNS], dim["STATUS"])

@@ -2,8 +2,8 @@
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; every job of
 this package writes below it, so lost executors or a restarted driver find
-their state again.  Only when the setting is missing (a laptop, a test) do
-we create a local folder and record it in the session.
+their state again.  Only in local mode may the setting be missing; then a
+local folder is created and recorded in the session.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: File streams skip files much older than the newest one; no file is this old, so late ones are read too.
+ANY_FILE_AGE = "36500d"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for durable job state, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gearwatch-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gearwatch.operators.changes import LOG_SCHEMA, VersionedTable
-from gearwatch.session import checkpoint_query_id
+from gearwatch.session import ANY_FILE_AGE, checkpoint_query_id
 
 
 @dataclass
@@ -54,7 +54,7 @@ def start_appends_feed(
     if not table.exists():
         raise ValueError(f"create {table.name} before streaming its appends")
     sink = VersionedTable(spark, sink_path, f"{table.name}_appends")
-    log = spark.readStream.schema(LOG_SCHEMA).json(table.log_glob)
+    log = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_FILE_AGE).json(table.log_glob)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per committed write of the upstream table.

@@ -184,3 +184,17 @@ def test_deep_models_score_through_node_arrays(spark, sf_mid, tmp_path, monkeypa
     table.createOrReplaceTempView("ml_rows_deep")
     sql = spark.sql(f"SELECT ID, TIMESTAMP, {fn}(struct({', '.join(CHANNELS)})) AS f FROM ml_rows_deep")
     assert framed == Counter((r["ID"], r["TIMESTAMP"], r["f"]) for r in sql.collect())
+
+
+def test_binned_auroc_with_heavy_ties(spark):
+    rng = random.Random(3)
+    rows = [(0.5 if rng.random() < 0.5 else 0.9 + rng.random() / 100, 0.0) for _ in range(3000)]
+    rows += [(0.95 + rng.random() / 20, 1.0) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    exact, binned = (metrics.auroc(df, "score", bins=b).first().auroc for b in (0, 200))
+    assert abs(exact - binned) <= 0.005
+
+
+def test_depth_tuning_names_one_best_depth(spark, sf_small):
+    rows = training.tune_tree_depth(spark, sf_small).collect()
+    assert sum(bool(r[-1]) for r in rows) == 1

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from gearwatch.functions.payload import parse_payload, rescued_fields
 from gearwatch.operators.refine import label_readings, payload_rejects, to_bronze, to_silver, to_silver_with_rescue
 from gearwatch.plans import readings
 
@@ -146,3 +147,16 @@ def test_rescued_fields_match_a_brute_force_parse(spark, sf_mid):
         for r in to_silver_with_rescue(to_bronze(records)).collect()
     )
     assert got == _brute_force_rescue(payloads)
+
+
+def test_only_json_objects_give_readings(spark):
+    texts = ['{"ID":1}', ' {"ID":2} ', "{'ID':3}", '{"ID":4} junk', '{"ID":NaN}', '{"ID":6,"AN3":"NaN"}', '{"ID":7,"AN3":NaN}', '[{"ID":8}]']
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", parse_payload(F.col("v")).alias("p")).collect()
+    assert [r.p.ID for r in rows if r.p and r.p.ID is not None] == [1.0, 2.0, 6.0]
+
+
+def test_rescued_numbers_keep_their_digits_beside_nested_ones(spark):
+    text = '{"ID":1,"X":{"GRID_HZ":1.50},"GRID_HZ":50.10,"FW":"2.0"}'
+    value = F.col("v")
+    got = spark.createDataFrame([(text,)], "v string").select(rescued_fields(value, parse_payload(value)).alias("r")).first().r
+    assert '"GRID_HZ":50.10' in got and '"FW":"2.0"' in got

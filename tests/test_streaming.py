@@ -1,5 +1,7 @@
 import json
+import os
 import tempfile
+import time
 from collections import Counter
 
 from gearwatch.streaming.feeds import start_appends_feed
@@ -111,3 +113,21 @@ def test_layers_are_queryable_in_sql(spark):
     assert spark.sql("SELECT count(*) AS n FROM turbine_silver").first()["n"] == 3
     assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_silver").first()["n"] == 3
     assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_bronze").first()["n"] == 4
+
+
+def test_a_file_dated_months_back_is_still_read(spark):
+    base = tempfile.mkdtemp(prefix="late-")
+    schema = spark.createDataFrame([], ENVELOPE).schema
+
+    def drain():
+        stream = record_stream(spark, f"{base}/in", schema=schema, options={"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"})
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{base}/cp").trigger(availableNow=True).start(f"{base}/out").awaitTermination()
+        return spark.read.schema(schema).parquet(f"{base}/out").count()
+
+    _records(spark, f"{base}/in/new", [(1, "2026-06-01T00:00:00Z")])
+    first = drain()
+    _records(spark, f"{base}/in/late", [(2, "2026-06-01T00:00:00Z")])
+    old = time.time() - 90 * 86400
+    for name in os.listdir(f"{base}/in/late"):
+        os.utime(f"{base}/in/late/{name}", (old, old))
+    assert drain() == 2 * first

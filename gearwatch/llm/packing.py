@@ -12,6 +12,7 @@ where the plan puts them, so no task or driver sees the documents together.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -25,11 +26,25 @@ from gearwatch.session import ensure_checkpoint_dir, read_input
 
 CAPACITY = 4096
 END = 1
+AT_BLANKS = regex.compile(r"[^ \n]+").findall
+AT_SIGNS = regex.compile(r"'?\p{L}+|\p{N}+|[^\p{L}\p{N} \n]+").findall
 #: Pieces of one length that a task numbers at a time.
 GROUP_ROWS = 200_000
 PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
+def separate_words(text: str) -> list[str]:
+    """Pieces of a text that encode alike alone and in the text, since the vocabulary drops white space.
+
+    Letters and other signs are cut apart so that pieces recur often.  Texts
+    with special tokens, or whose letters change when joined to marks or by
+    their place in the word, are only cut at blanks.
+    """
+    if "<|" in text or "\u0130" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+        return AT_BLANKS(text)
+    return AT_SIGNS(text.lower())
+
+
 def piece_maker(vocabulary: str, capacity: int = CAPACITY):
     """A function for tasks that encodes texts and describes their pieces of at most ``capacity`` ids."""
 
@@ -43,11 +58,10 @@ def piece_maker(vocabulary: str, capacity: int = CAPACITY):
             ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             return np.array([i for w in ids for i in w], dtype=np.int64), np.array([len(w) for w in ids], dtype=np.int64)
 
-        # The vocabulary drops white space, so words encode alike alone and in a text.
-        table, split = WordTable(encode), regex.compile(r"[^ \n]+").findall
+        table = WordTable(encode)
 
         def describe(texts):
-            flat, ends = table.look_up([split(t) for t in texts])
+            flat, ends = table.look_up([separate_words(t) for t in texts])
             rows = []
             for ids in np.split(flat.astype("<u4"), ends[:-1]):
                 ids = np.append(ids, np.uint32(END)).astype("<u4")

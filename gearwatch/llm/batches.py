@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 
 #: Characters of text that are split into words at once; bounds a task's memory.
 CHUNK_CHARS = 2_000_000
-#: Distinct words whose encoding a task remembers before it starts afresh.
-CACHED_WORDS = 300_000
+#: Distinct words whose encoding a worker remembers before it starts afresh.
+CACHED_WORDS = 500_000
 
 
 def chunks(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[list[str]]:
@@ -68,6 +69,14 @@ def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class Numbering(dict):
+    """Numbers its keys in the order they are first asked for."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 class WordTable:
     """Encodings of words, computed once per distinct word.
 
@@ -79,23 +88,28 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict = {}
+        self.index = Numbering()
         self.ids = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
+        self.starts = np.zeros(0, dtype=np.int64)
 
     def look_up(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' ids as one flat array, and where each text ends in it."""
+        """The texts' ids as one flat array, and how many ids each text has."""
         if len(self.index) > CACHED_WORDS:
             self._clear()
         known = len(self.index)
-        index = self.index
-        codes = np.array([index.setdefault(w, len(index)) for words in texts for w in words], dtype=np.int64)
-        if len(index) > known:
-            ids, lengths = self.encode(list(index)[known:])
+        codes = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        if len(self.index) > known:
+            ids, lengths = self.encode(list(self.index)[known:])
             self.ids = np.concatenate([self.ids, ids])
             self.lengths = np.concatenate([self.lengths, lengths])
-        starts = np.cumsum(self.lengths) - self.lengths
+            self.starts = np.cumsum(self.lengths) - self.lengths
         taken = self.lengths[codes]
-        flat = self.ids[ragged_take(starts[codes], taken)]
-        word_ends = np.cumsum([len(words) for words in texts])
-        return flat, np.concatenate([[0], np.cumsum(taken)])[word_ends].astype(np.int64)
+        flat = self.ids[ragged_take(self.starts[codes], taken)]
+        word_ends = np.cumsum([len(words) for words in texts], dtype=np.int64)
+        return flat, np.diff(np.concatenate([[0], np.cumsum(taken)])[word_ends], prepend=0).astype(np.int64)
+
+    def encode_texts(self, texts: list[list]) -> list[np.ndarray]:
+        """One id array per text."""
+        flat, sizes = self.look_up(texts)
+        return np.split(flat, np.cumsum(sizes)[:-1]) if len(sizes) else []

@@ -7,9 +7,11 @@ word's lowest-ranked pair, and lets finished words go.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
+import re
 
 import numpy as np
 import regex
@@ -22,6 +24,8 @@ from gearwatch.session import read_input
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Coarser pieces that end where words end, so that a piece's encoding can be remembered.
 CHUNKS = r" ?\S+|\s+(?!\S)|\s+"
+#: A blank inside a longer gap: words may reach across it, so the text can't be cut at every blank.
+WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 NONE = np.iinfo(np.int64).max
 
 
@@ -33,7 +37,7 @@ def byte_letters() -> list[str]:
 
 
 class BytePairCodec:
-    """Encoder and decoder for a byte-level vocabulary file."""
+    """Encoder and decoder for a byte-level vocabulary file, with or without marked word ends."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -44,7 +48,9 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocab.values(), *self.special.values()]) + 1
         self.base = size
-        self.first = np.array([vocab[c] for c in letters], dtype=np.int64)
+        suffix = spec["model"].get("end_of_word_suffix") or ""
+        self.inner = np.array([vocab[c] for c in letters], dtype=np.int64)
+        self.last = np.array([vocab[c + suffix] for c in letters], dtype=np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([vocab[a] * size + vocab[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
@@ -52,18 +58,23 @@ class BytePairCodec:
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         self.pieces = [b""] * size
         for token, i in vocab.items():
-            self.pieces[i] = bytes(value[c] for c in token) if token not in self.special else token.encode()
+            if token not in self.special:
+                ends = bool(suffix) and token.endswith(suffix)
+                self.pieces[i] = bytes(value[c] for c in (token.removesuffix(suffix) if ends else token)) + b" " * ends
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
         self.split, self.pieces_of = regex.compile(WORDS).findall, regex.compile(CHUNKS).findall
         self.outside = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.table = WordTable(self.encode_pieces)
+        self.words = WordTable(self.encode_words)
+        self.table = WordTable(lambda pieces: self.words.look_up([[p] if p in self.special else self.split(p) for p in pieces]))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words as one flat array, and the number of ids of each word."""
         raw = [b"" if w in self.special else w.encode() for w in words]
         sizes = np.array([len(r) for r in raw], dtype=np.int64)
-        symbols = self.first[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        joined = np.frombuffer(b"".join(raw), dtype=np.uint8)
+        symbols, ends = self.inner[joined], np.cumsum(sizes)[sizes > 0] - 1
+        symbols[ends] = self.last[joined[ends]]
         owner = np.repeat(np.arange(len(words)), sizes)
         fixed = [(i, self.special[w]) for i, w in enumerate(words) if w in self.special]
         done_symbols = [np.array([t for _, t in fixed], dtype=np.int64)]
@@ -97,32 +108,30 @@ class BytePairCodec:
         order = np.argsort(owners, kind="stable")
         return np.concatenate(done_symbols)[order], np.bincount(owners, minlength=len(words))
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode_words``, for pieces of one or more words."""
-        words = [[p] if p in self.special else self.split(p) for p in pieces]
-        ids, lengths = self.encode_words([w for piece in words for w in piece])
-        owner = np.repeat(np.arange(len(pieces)), [len(w) for w in words])
-        return ids, np.bincount(owner, weights=lengths, minlength=len(pieces)).astype(np.int64)
-
     def cut(self, text: str) -> list[str]:
         """The text's pieces; special tokens are pieces of their own."""
         if self.outside is None or "<|" not in text:
-            return self.pieces_of(text)
+            return self.pieces_of(text) if "\0" in text or WIDE_GAP.search(text) else text.replace(" ", "\0 ").split("\0")
         return [p for part in self.outside.split(text) for p in ([part] if part in self.special else self.pieces_of(part))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One id array per text."""
-        flat, ends = self.table.look_up([self.cut(t) for t in texts])
-        return np.split(flat, ends[:-1]) if len(ends) else []
+        return self.table.encode_texts([self.cut(t) for t in texts])
 
     def decode(self, ids) -> str:
         """The text of an id sequence; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@functools.cache
+def load_codec(vocabulary: str) -> BytePairCodec:
+    """The codec of a vocabulary file; a Python worker loads it once and remembers words across tasks."""
+    return BytePairCodec(vocabulary)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``ids`` (array of int), the text's encoding; a null or empty text has none."""
-    return add_columns(docs, lambda: lambda texts, codec=BytePairCodec(vocabulary): [codec.encode(texts)], "ids array<int>")
+    return add_columns(docs, lambda: lambda texts, codec=load_codec(vocabulary): [codec.encode(texts)], "ids array<int>")
 
 
 def encoding_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -130,7 +139,7 @@ def encoding_digests(spark: SparkSession, folder: str, vocabulary: str | None =
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def make():
-        codec = BytePairCodec(vocabulary)
+        codec = load_codec(vocabulary)
 
         def digest(texts):
             ids = [a.tolist() for a in codec.encode(texts)]

@@ -8,15 +8,15 @@ short tokens; loops give few different ones.  Each script has its own band.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 
 import numpy as np
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwatch.llm.batches import WordTable, add_columns
-from gearwatch.llm.byte_pairs import CHUNKS, WORDS
+from gearwatch.llm.batches import add_columns
+from gearwatch.llm.byte_pairs import WORDS
 from gearwatch.session import read_input
 
 #: Per script: least and most characters per token, largest share of single-byte fallbacks,
@@ -75,26 +75,26 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+@functools.cache
+def load_encoding(vocabulary: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A rank file's encoder, and which ids are single bytes of a split character."""
+    ranks = load_ranks(vocabulary)
+    broken = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    for token, rank in ranks.items():
+        broken[rank] = len(token) == 1 and token[0] > 127
+    return tiktoken.Encoding("fertility", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}), broken
+
+
 def rule_maker(vocabulary: str, bands: dict = BANDS):
     """A function for tasks that measures texts and judges them by ``bands``."""
 
     def make():
-        ranks = load_ranks(vocabulary)
-        encoding = tiktoken.Encoding("fertility", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        broken = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        for token, rank in ranks.items():
-            broken[rank] = len(token) == 1 and token[0] > 127
-
-        def encode(words):
-            ids = [encoding.encode_ordinary(w) for w in words]
-            return np.array([i for w in ids for i in w], dtype=np.int64), np.array([len(w) for w in ids], dtype=np.int64)
-
-        table, split = WordTable(encode), regex.compile(CHUNKS).findall
+        encoding, broken = load_encoding(vocabulary)
 
         def measure(texts):
-            flat, ends = table.look_up([split(t) for t in texts])
             rows = []
-            for text, ids in zip(texts, np.split(flat, ends[:-1])):
+            for text in texts:
+                ids = np.array(encoding.encode_ordinary(text), dtype=np.int64)
                 raw = text.encode()
                 words = raw.split()
                 n, n_repeat = len(words), repeated_words(words)

@@ -11,8 +11,9 @@ where the plan puts them, so no task or driver sees the documents together.
 
 from __future__ import annotations
 
+import functools
 import os
-import unicodedata
+import re
 import zlib
 
 import numpy as np
@@ -22,49 +23,54 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gearwatch.llm.batches import WordTable, add_columns
+from gearwatch.llm.byte_pairs import BytePairCodec
 from gearwatch.session import ensure_checkpoint_dir, read_input
 
 CAPACITY = 4096
 END = 1
-AT_BLANKS = regex.compile(r"[^ \n]+").findall
-AT_SIGNS = regex.compile(r"'?\p{L}+|\p{N}+|[^\p{L}\p{N} \n]+").findall
+#: How the vocabulary cuts lower-case text into words.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+#: Text that lower-casing each letter already normalises: printable Latin letters and signs, but no dotted capital I.
+PLAIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]*").fullmatch
 #: Pieces of one length that a task numbers at a time.
 GROUP_ROWS = 200_000
 PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
-def separate_words(text: str) -> list[str]:
-    """Pieces of a text that encode alike alone and in the text, since the vocabulary drops white space.
+@functools.cache
+def load_table(vocabulary: str) -> WordTable:
+    """Encodings of what stands between blanks, which this vocabulary drops.
 
-    Letters and other signs are cut apart so that pieces recur often.  Texts
-    with special tokens, or whose letters change when joined to marks or by
-    their place in the word, are only cut at blanks.
+    Plain text is merged in batches; other scripts and special tokens go
+    through the tokenizers library, which normalises them.
     """
-    if "<|" in text or "\u0130" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
-        return AT_BLANKS(text)
-    return AT_SIGNS(text.lower())
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    words = WordTable(BytePairCodec(vocabulary).encode_words)
+
+    def encode(parts):
+        plain = [PLAIN(p) is not None and "<|" not in p for p in parts]
+        ids = words.encode_texts([WORDS(p.lower()) if easy else [] for p, easy in zip(parts, plain)])
+        others = [i for i, easy in enumerate(plain) if not easy]
+        for i, found in zip(others, tokenizer.encode_batch_fast([parts[i] for i in others], add_special_tokens=False)):
+            ids[i] = np.array(found.ids, dtype=np.int64)
+        return np.concatenate(ids), np.array([len(i) for i in ids], dtype=np.int64)
+
+    return WordTable(encode)
 
 
 def piece_maker(vocabulary: str, capacity: int = CAPACITY):
     """A function for tasks that encodes texts and describes their pieces of at most ``capacity`` ids."""
 
     def make():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words):
-            ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            return np.array([i for w in ids for i in w], dtype=np.int64), np.array([len(w) for w in ids], dtype=np.int64)
-
-        table = WordTable(encode)
+        table = load_table(vocabulary)
 
         def describe(texts):
-            flat, ends = table.look_up([separate_words(t) for t in texts])
             rows = []
-            for ids in np.split(flat.astype("<u4"), ends[:-1]):
-                ids = np.append(ids, np.uint32(END)).astype("<u4")
+            for ids in table.encode_texts([t.replace("\n", " ").split(" ") for t in texts]):
+                ids = np.append(ids, END).astype("<u4")
                 rows.append([{"piece": k, "start": at, "length": len(part), "ids_crc32": zlib.crc32(part.tobytes())}
                              for k, at in enumerate(range(0, len(ids), capacity)) for part in [ids[at:at + capacity]]])
             return [rows]

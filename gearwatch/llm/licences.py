@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm.batches import add_columns
+from gearwatch.session import ensure_checkpoint_dir
 
 #: Usual notices by SPDX identifier.
 NOTICES = (
@@ -90,7 +91,9 @@ def scan_licences(files: DataFrame) -> DataFrame:
     Of several licence files in a folder, the closest to its template counts.
     A null path is in no folder.  The text column is dropped.
     """
-    found = own_licences(files).drop("text").withColumn("_folder", F.regexp_replace("path", r"/?[^/]*$", ""))
+    ensure_checkpoint_dir(files.sparkSession)
+    # Three joins read the result; without the checkpoint each would scan the texts again.
+    found = own_licences(files).drop("text").withColumn("_folder", F.regexp_replace("path", r"/?[^/]*$", "")).checkpoint()
     given = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own_licence").isNotNull()).groupBy(F.col("_folder").alias("_above")).agg(
         F.max(F.struct("similarity", "own_licence"))["own_licence"].alias("_given"))
     # One row per folder, so a folder with very many files is joined once.

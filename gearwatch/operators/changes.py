@@ -29,7 +29,6 @@ commit (``ConcurrentWrite``) instead of overwriting the first.
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -722,7 +721,8 @@ class VersionedTable:
         version = self._next_version(commits)
         schema = commits[-1].schema
         sizes = self.files(commits[-1].version).agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
-        n_files = max(1, math.ceil((sizes["b"] or 0) / target_file_bytes))
+        # Rounded down, so the files reach the target and don't count as small again.
+        n_files = max(1, (sizes["b"] or 0) // target_file_bytes)
         live = self._rows(None, commits)
         if live.rdd.getNumPartitions() > n_files:
             live = live.coalesce(n_files)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import duckdb
 
-TABLES = ["turbine_records", "turbine_status_drop", "turbine_ml_drop", "reading_fixes", "model_runs", "model_versions"]
+TABLES = ["turbine_records", "turbine_status_drop", "turbine_ml_drop", "reading_fixes", "damage_reports", "model_runs", "model_versions"]
 
 
 def duck(sf_dir):

@@ -10,7 +10,7 @@ folder, so the numbering cannot change between the count and the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearwatch.session import ensure_checkpoint_dir
@@ -34,3 +34,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     within = F.col("_id").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     out = numbered.withColumn("p", part).join(F.broadcast(offs), "p")
     return out.withColumn(name, (F.col("offset") + within + 1).cast("int")).drop("p", "offset", "_id")
+
+
+def running_totals(df: DataFrame, key: str, order: str, sums: list[str]) -> DataFrame:
+    """``df`` plus ``<column>_upto``: totals over the rows of one key up to and including this one.
+
+    Rows of one key must differ in ``order``.  A key of any size is spread over
+    value ranges, each totalled by a window of its own; what the ranges before
+    it hold is one row per key and range.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(key, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(key, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in sums]).select(
+        key, "_range", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    found = ranged.select("*", *[F.sum(c).over(within).alias(f"{c}_upto") for c in sums]).join(before, [key, "_range"])
+    return found.select(*df.columns, *[(F.col(f"{c}_upto") + F.col(f"_{c}")).alias(f"{c}_upto") for c in sums])

@@ -73,6 +73,16 @@ def status_rows(status_drop: DataFrame) -> DataFrame:
     return status_drop.select(F.col("ID").cast("int").alias("ID"), F.col("STATUS").cast("string").alias("STATUS"))
 
 
+def latest_status(status_drop: DataFrame) -> DataFrame:
+    """One status per turbine (``ID double, STATUS string``): the one its latest file gives.
+
+    If that file names several, the alphabetically first counts.
+    """
+    known = status_drop.where(F.col("STATUS").isNotNull() & F.col("ID").isNotNull())
+    by_file = known.groupBy(F.col("ID").cast("double").alias("ID"), "file_modified").agg(F.min("STATUS").alias("STATUS"))
+    return by_file.groupBy("ID").agg(F.max(F.struct("file_modified", "STATUS"))["STATUS"].alias("STATUS"))
+
+
 def label_readings(silver: DataFrame, status: DataFrame) -> DataFrame:
     """Left-join readings to turbine status on ``ID``; gold keeps silver's ID.
 

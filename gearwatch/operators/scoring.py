@@ -1,22 +1,22 @@
-"""Applying the fitted classifier: whole frames, column expressions and a SQL function.
-
-MLlib models live in the JVM, so a Python UDF cannot call them.  Frames
-are scored with ``PipelineModel.transform``.  For column and SQL use, the
-fitted trees are read back from the saved model.  A small model is
-compiled into one Spark expression (nested ``CASE`` per tree, the scaler
-applied first), so scoring stays inside whole-stage code generation; a
-large one is walked as node arrays in an Arrow-batched pandas UDF.
+"""Applying boosted-tree classifiers: whole frames, column functions and a SQL function.
+
+MLlib scores frames with ``PipelineModel.transform``.  For columns and SQL, a
+model of any size is a :class:`TreeModel`, read from a saved pipeline or from a
+row of the saved-model table, and its trees are walked as node arrays with
+numpy, one Arrow batch at a time.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,159 +46,137 @@ def score_frame(model: PipelineModel, df: DataFrame, channels: list[str] = CHANN
     )
 
 
-def _gbt_and_scaler(model: PipelineModel):
-    gbt = next(s for s in model.stages if isinstance(s, GBTClassificationModel))
-    scaler = next(s for s in model.stages if isinstance(s, StandardScalerModel))
-    return gbt, scaler
-
-
-def tree_nodes(spark: SparkSession, model_path: str) -> dict:
-    """Nodes of every tree of a saved pipeline's boosted-tree stage.
-
-    Reads the stage's own Parquet data (one row per node; the model's size,
-    never the data's) and returns ``{tree_id: {node_id: node}}``.
-    """
-    stages = spark.read.json(f"{model_path}/metadata").first()["paramMap"]["stageUids"]
-    gbt_uid = next(u for u in stages if u.startswith("GBTClassifier"))
-    idx = stages.index(gbt_uid)
-    data = spark.read.parquet(f"{model_path}/stages/{idx}_{gbt_uid}/data")
-    trees: dict = {}
-    for r in data.select("treeID", "nodeData.*").collect():
-        trees.setdefault(r["treeID"], {})[r["id"]] = r
-    return trees
-
-
-def _num(v: float) -> str:
-    """A double literal that round-trips exactly."""
-    return f"{float(v)!r}D"
-
-
-def _tree_sql(nodes: dict, node_id: int, feats: list[str]) -> str:
-    n = nodes[node_id]
-    if n["leftChild"] < 0:
-        return _num(n["prediction"])
-    split = n["split"]
-    if split["numCategories"] != -1:
-        raise ValueError("categorical splits are not expected for sensor channels")
-    threshold = _num(split["leftCategoriesOrThreshold"][0])
-    left = _tree_sql(nodes, n["leftChild"], feats)
-    right = _tree_sql(nodes, n["rightChild"], feats)
-    return f"CASE WHEN {feats[split['featureIndex']]} <= {threshold} THEN {left} ELSE {right} END"
-
-
-def forecast_sql(spark: SparkSession, model: PipelineModel, model_path: str, inputs: list[str]) -> str:
-    """SQL text of the label-index forecast for the raw channel expressions ``inputs``.
-
-    Features are scaled as the fitted scaler does (times 1/std, 0 for a
-    constant channel), each tree is a nested ``CASE``, and the forecast is
-    1.0 when the weighted sum of the trees (the margin) is positive.  Any
-    null or NaN input gives null.
-    """
-    gbt, scaler = _gbt_and_scaler(model)
-    std = scaler.std.toArray()
-    feats = ["0.0D" if sd == 0 else f"({x} * {_num(1.0 / float(sd))})" for x, sd in zip(inputs, std)]
-    trees = tree_nodes(spark, model_path)
-    weights = list(gbt.treeWeights)
-    terms = [f"({_tree_sql(trees[t], 0, feats)}) * {_num(weights[t])}" for t in sorted(trees)]
-    margin = " + ".join(terms)
-    valid = " AND ".join(f"{x} IS NOT NULL AND NOT isnan({x})" for x in inputs)
-    return f"CASE WHEN {valid} THEN CASE WHEN {margin} > 0.0D THEN 1.0D ELSE 0.0D END END"
-
-
-# Models with more tree nodes than this are scored by walking node arrays in
-# an Arrow-batched pandas UDF instead of one inlined SQL expression.
-MAX_INLINE_NODES = 2_000
-
-
-def _node_arrays(trees: dict) -> list[dict]:
-    """Each tree as numpy arrays indexed by node position, root first."""
-    out = []
-    for t in sorted(trees):
-        nodes = trees[t]
-        ids = sorted(nodes)
-        pos = {nid: i for i, nid in enumerate(ids)}
-        leaf = np.array([nodes[n]["leftChild"] < 0 for n in ids])
-        feature = np.array([0 if nodes[n]["leftChild"] < 0 else nodes[n]["split"]["featureIndex"] for n in ids])
-        threshold = np.array(
-            [0.0 if nodes[n]["leftChild"] < 0 else float(nodes[n]["split"]["leftCategoriesOrThreshold"][0]) for n in ids]
-        )
-        left = np.array([pos.get(nodes[n]["leftChild"], 0) for n in ids])
-        right = np.array([pos.get(nodes[n]["rightChild"], 0) for n in ids])
-        value = np.array([float(nodes[n]["prediction"]) for n in ids])
-        out.append({"root": pos[0] if 0 in pos else 0, "leaf": leaf, "feature": feature, "threshold": threshold,
-                    "left": left, "right": right, "value": value})
-    return out
-
-
-def forecast_udf(spark: SparkSession, model: PipelineModel, model_path: str):
-    """A pandas UDF of a struct of the eight channels: the label-index forecast.
-
-    Each Arrow batch is scaled as the fitted scaler does and walked through
-    every tree at once with numpy, one level per step.
-    """
-    gbt, scaler = _gbt_and_scaler(model)
-    std = scaler.std.toArray()
-    factors = np.array([0.0 if sd == 0 else 1.0 / float(sd) for sd in std])
-    trees = _node_arrays(tree_nodes(spark, model_path))
-    weights = [float(w) for w in gbt.treeWeights]
+@dataclass(frozen=True)
+class Tree:
+    """One tree as arrays over its nodes; the root comes first and a leaf's feature is -1."""
+
+    weight: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def values(self, features: np.ndarray) -> np.ndarray:
+        """Each row's leaf value; all rows go down one level per step."""
+        at = np.zeros(len(features), dtype=np.int64)
+        inner = np.flatnonzero(self.feature[at] >= 0)
+        while len(inner):
+            node = at[inner]
+            goes_left = features[inner, self.feature[node]] <= self.threshold[node]
+            at[inner] = np.where(goes_left, self.left[node], self.right[node])
+            inner = inner[self.feature[at[inner]] >= 0]
+        return self.value[at]
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Boosted trees over the channels, each multiplied by its factor and divided by its divisor first."""
+
+    labels: list[str]
+    factors: np.ndarray
+    divisors: np.ndarray
+    trees: list[Tree]
+
+    def margins(self, channels: np.ndarray) -> np.ndarray:
+        """The trees' weighted sum for each row; above 0 speaks for the second label."""
+        features = channels * self.factors / self.divisors
+        total = np.zeros(len(channels))
+        for tree in self.trees:
+            total = total + tree.values(features) * tree.weight
+        return total
+
+
+def read_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> TreeModel:
+    """The trees of a fitted pipeline saved at ``path``; they are as large as the model, never as the data."""
+    stages = spark.read.json(f"{path}/metadata").first()["paramMap"]["stageUids"]
+    place, uid = next((i, u) for i, u in enumerate(stages) if u.startswith("GBTClassifier"))
+    nodes: dict = {}
+    for row in spark.read.parquet(f"{path}/stages/{place}_{uid}/data").select("treeID", "nodeData.*").orderBy("treeID", "id").collect():
+        nodes.setdefault(row["treeID"], []).append(row)
+    booster = next(s for s in model.stages if isinstance(s, GBTClassificationModel))
+    deviations = next(s for s in model.stages if isinstance(s, StandardScalerModel)).std.toArray()
+    trees = []
+    for number, weight in enumerate(booster.treeWeights):
+        tree = nodes[number]
+        place_of = {n["id"]: i for i, n in enumerate(tree)}
+        inner = [n["leftChild"] >= 0 for n in tree]
+        trees.append(Tree(
+            float(weight),
+            np.array([n["split"]["featureIndex"] if i else -1 for n, i in zip(tree, inner)]),
+            np.array([n["split"]["leftCategoriesOrThreshold"][0] if i else 0.0 for n, i in zip(tree, inner)]),
+            np.array([place_of.get(n["leftChild"], 0) for n in tree]),
+            np.array([place_of.get(n["rightChild"], 0) for n in tree]),
+            np.array([n["prediction"] for n in tree])))
+    factors = np.array([1.0 / d if d else 0.0 for d in deviations])
+    return TreeModel(label_names(model), factors, np.ones(len(factors)), trees)
+
+
+def read_saved_row(row: Row) -> TreeModel:
+    """The model in one row of the saved-model table: labels, scales and trees."""
+    scales = {s["channel"]: s["stddev"] for s in row["scales"]}
+    # A channel that never varied says nothing: it counts as 0.
+    constant = np.array([not scales[c] for c in CHANNELS])
+    trees = []
+    for tree in row["trees"]:
+        nodes = tree["nodes"]
+        trees.append(Tree(
+            float(tree["weight"]),
+            np.array([CHANNELS.index(n["feature"]) if n["value"] is None else -1 for n in nodes]),
+            np.array([n["threshold"] if n["value"] is None else 0.0 for n in nodes]),
+            np.array([n["left"] if n["value"] is None else 0 for n in nodes]),
+            np.array([n["right"] if n["value"] is None else 0 for n in nodes]),
+            np.array([0.0 if n["value"] is None else n["value"] for n in nodes])))
+    return TreeModel(list(row["labels"]), np.where(constant, 0.0, 1.0),
+                     np.array([1.0 if flat else scales[c] for c, flat in zip(CHANNELS, constant)]), trees)
+
+
+def _complete(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The channels as one array, and which rows have all of them."""
+    channels = rows[CHANNELS].to_numpy(dtype="float64", na_value=np.nan)
+    return channels, ~np.isnan(channels).any(axis=1)
+
+
+def forecast_function(model: TreeModel):
+    """A column function from a struct of the channels to the label index; null if one is null or NaN."""
 
     @F.pandas_udf(T.DoubleType())
     def forecast(rows: pd.DataFrame) -> pd.Series:
-        x = rows[CHANNELS].to_numpy(dtype="float64", na_value=np.nan)
-        valid = ~np.isnan(x).any(axis=1)
-        feats = x * factors
-        margin = np.zeros(len(x))
-        for tree, w in zip(trees, weights):
-            at = np.full(len(x), tree["root"])
-            while True:
-                inner = ~tree["leaf"][at]
-                if not inner.any():
-                    break
-                cur = at[inner]
-                go_left = feats[inner, tree["feature"][cur]] <= tree["threshold"][cur]
-                at[inner] = np.where(go_left, tree["left"][cur], tree["right"][cur])
-            margin = margin + tree["value"][at] * w
-        out = np.where(margin > 0.0, 1.0, 0.0)
-        return pd.Series(np.where(valid, out, np.nan)).where(valid, None)
+        channels, complete = _complete(rows)
+        return pd.Series((model.margins(channels) > 0).astype("float64")).where(complete, None)
 
     return forecast
 
 
-def _node_count(spark: SparkSession, model_path: str) -> int:
-    return sum(len(t) for t in tree_nodes(spark, model_path).values())
+def margins_function(models: list[TreeModel]):
+    """A column function from a struct of the channels to every model's margin; null if one is null or NaN."""
 
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def margins(rows: pd.DataFrame) -> pd.Series:
+        channels, complete = _complete(rows)
+        found = np.stack([m.margins(channels) for m in models], axis=1)
+        return pd.Series([list(m) if whole else None for m, whole in zip(found, complete)], dtype=object)
 
-def score_column(spark: SparkSession, model: PipelineModel, model_path: str, df: DataFrame) -> DataFrame:
-    """Score as a column function: ``prediction`` and ``status_forecast`` columns.
+    return margins
 
-    Small models are one inlined expression; larger ones use the node-array
-    pandas UDF, so expression size never grows with tree depth.
-    """
-    names = label_names(model)
-    if _node_count(spark, model_path) <= MAX_INLINE_NODES:
-        pred = F.expr(forecast_sql(spark, model, model_path, [f"`{c}`" for c in CHANNELS]))
-    else:
-        pred = forecast_udf(spark, model, model_path)(F.struct(*[F.col(c).cast("double").alias(c) for c in CHANNELS]))
-    out = df.withColumn("prediction", pred)
-    return out.withColumn(
-        "status_forecast", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
-    )
 
+def channel_struct() -> Column:
+    """The channels as one struct of doubles, as the column functions take them."""
+    return F.struct(*[F.col(c).cast("double").alias(c) for c in CHANNELS])
 
-def register_sql_function(spark: SparkSession, model: PipelineModel, model_path: str, name: str = "predict") -> str:
-    """Register ``name(struct(AN3, ..., AN10))`` as a SQL function; return its name.
 
-    A small model becomes a temporary SQL function whose body is the
-    compiled tree expression, which Spark inlines into generated code.  A
-    model above ``MAX_INLINE_NODES`` nodes is registered as the node-array
-    pandas UDF instead.
-    """
-    if _node_count(spark, model_path) > MAX_INLINE_NODES:
-        spark.udf.register(name, forecast_udf(spark, model, model_path))
-        return name
-    fields = ", ".join(f"{c}: DOUBLE" for c in CHANNELS)
-    body = forecast_sql(spark, model, model_path, [f"r.{c}" for c in CHANNELS])
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(r STRUCT<{fields}>) RETURNS DOUBLE RETURN {body}")
+def score_column(model: TreeModel, df: DataFrame) -> DataFrame:
+    """``df`` plus ``prediction`` (label index) and ``status_forecast`` (its name), from the column function."""
+    names = F.array(*[F.lit(n) for n in model.labels])
+    out = df.withColumn("prediction", forecast_function(model)(channel_struct()))
+    # element_at takes a null index into a constant array for a valid one.
+    named = F.when(F.col("prediction").isNotNull(), F.element_at(names, F.col("prediction").cast("int") + 1))
+    return out.withColumn("status_forecast", named)
+
+
+def register_sql_function(spark: SparkSession, model: TreeModel, name: str = "predict") -> str:
+    """Register ``name(struct(AN3, ..., AN10))`` as a SQL function; return its name."""
+    spark.udf.register(name, forecast_function(model))
     return name
 
 

@@ -1,85 +1,66 @@
-"""Forecast damage with the production model: frames, SQL, gold and streams.
+"""Forecast damage with the Production model: frames, SQL, gold and streams.
 
-Each job scores with the model the registry marks as Production, loaded
-back from the run's saved copy.  The first job on a folder of inputs that
-finds no saved Production model trains one on the labelled drop, logs the
-run with its saved model and registers it as the Production version.
+Every job scores with the saved model of the version that the registry marks
+as Production at that moment.  None of them trains, registers or promotes one.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.operators import registry, scoring
+from gearwatch.operators import comparison, registry, scoring
 from gearwatch.operators.changes import VersionedTable
+from gearwatch.operators.ranking import global_row_number
+from gearwatch.operators.refine import latest_status
 from gearwatch.plans import training
-from gearwatch.plans.readings import gold_batch
+from gearwatch.plans.readings import distinct_readings, gold_batch
 from gearwatch.schemas import GOLD_SCHEMA
-from gearwatch.session import new_run_dir, path_exists, read_input, shared_root
+from gearwatch.session import new_run_dir, read_input
 from gearwatch.streaming.feeds import start_appends_feed
 
+DAMAGED = "damaged"
 
-def _registry_root(spark: SparkSession, sf_dir: str) -> str:
-    """The persistent run store of one input folder, below the shared root."""
-    key = hashlib.sha1(sf_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/gearwatch-registry/{key}"
 
+def find_production_model(spark: SparkSession, sf_dir: str) -> scoring.TreeModel | None:
+    """The Production version's saved model, or None if there is no such version or model."""
+    chosen = registry.production_model(read_input(spark, sf_dir, "model_versions"), training.MODEL_NAME)
+    saved = read_input(spark, sf_dir, "saved_models").join(F.broadcast(chosen.select("run_id")), "run_id").first()
+    return saved and scoring.read_saved_row(saved)
 
-def production_scorer(spark: SparkSession, sf_dir: str) -> tuple[PipelineModel, str]:
-    """The model the registry marks as Production, and its saved path.
 
-    The input folder's run store starts from the given run and registry
-    rows.  When its Production version has a saved model, that model is
-    loaded; otherwise one is fitted on the training split, evaluated on the
-    hold-out, logged with its metrics and model, and registered as the new
-    Production version first.
-    """
-    store = registry.RunStore(spark, _registry_root(spark, sf_dir))
-    store.seed(read_input(spark, sf_dir, "model_runs"), read_input(spark, sf_dir, "model_versions"))
-    chosen = store.production_model(training.MODEL_NAME).first()
-    if chosen is None or not path_exists(spark, store.artifact_path(chosen["run_id"])):
-        fitted, _, test = training.fit_on_split(spark, sf_dir)
-        values, confusion, _ = training.evaluate(fitted, test)
-        run_id = store.log_run(values, {"model": training.MODEL_TAG}, confusion=confusion, model=fitted, max_depth=5)
-        store.register(run_id, training.MODEL_NAME)
-        chosen = store.production_model(training.MODEL_NAME).first()
-    path = store.artifact_path(chosen["run_id"])
-    return PipelineModel.load(path), path
+def load_production_model(spark: SparkSession, sf_dir: str) -> scoring.TreeModel:
+    """The Production version's saved model; an error if there is none to score with."""
+    model = find_production_model(spark, sf_dir)
+    if model is None:
+        raise LookupError(f"no version of {training.MODEL_NAME} in Production has a saved model")
+    return model
 
 
 def score_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every training-table reading with the Production model's label index and status name."""
-    fitted, _ = production_scorer(spark, sf_dir)
-    return scoring.score_frame(fitted, training.ml_table(spark, sf_dir))
+    return scoring.score_column(load_production_model(spark, sf_dir), training.ml_table(spark, sf_dir))
 
 
 def score_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Production model as the SQL function ``predict`` over the training table."""
-    fitted, path = production_scorer(spark, sf_dir)
-    fn = scoring.register_sql_function(spark, fitted, path, "predict")
-    training.ml_table(spark, sf_dir).createOrReplaceTempView("turbine_gold_ml")
-    names = ", ".join(f"'{n}'" for n in training.model.label_names(fitted))
+    model = load_production_model(spark, sf_dir)
+    scoring.register_sql_function(spark, model, "predict")
     return spark.sql(
-        f"""
-        SELECT *, element_at(array({names}), CAST(status_forecast AS INT) + 1) AS status_name
-        FROM (SELECT *, {fn}(struct(AN3, AN4, AN5, AN6, AN7, AN8, AN9, AN10)) AS status_forecast
-              FROM turbine_gold_ml)
         """
-    )
+        SELECT *, CASE WHEN status_forecast IS NOT NULL THEN element_at(:names, CAST(status_forecast AS INT) + 1) END AS status_name
+        FROM (SELECT *, predict(struct(AN3, AN4, AN5, AN6, AN7, AN8, AN9, AN10)) AS status_forecast FROM {readings})
+        """,
+        args={"names": F.array(*[F.lit(n) for n in model.labels])}, readings=training.ml_table(spark, sf_dir))
 
 
 def score_gold_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every gold reading with a forecast, whether or not its turbine has a status."""
-    fitted, _ = production_scorer(spark, sf_dir)
-    return scoring.score_frame(fitted, gold_batch(spark, sf_dir))
+    return scoring.score_column(load_production_model(spark, sf_dir), gold_batch(spark, sf_dir))
 
 
 def forecast_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold readings whose forecast status differs from the recorded one."""
+    """Gold readings whose forecast status differs from their recorded one."""
     scored = score_gold_readings(spark, sf_dir)
     differs = F.col("STATUS").isNotNull() & F.col("status_forecast").isNotNull() & (F.col("STATUS") != F.col("status_forecast"))
     return scored.where(differs).select("ID", "TIMESTAMP", "STATUS", "status_forecast", "prediction")
@@ -87,13 +68,13 @@ def forecast_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score gold rows as they are appended, into a forecasts table, exactly once each."""
-    fitted, _ = production_scorer(spark, sf_dir)
+    model = load_production_model(spark, sf_dir)
     root = new_run_dir(spark, "score-stream")
     gold = VersionedTable(spark, f"{root}/turbine_gold", "turbine_gold")
     gold.create(GOLD_SCHEMA)
     feed = start_appends_feed(
         gold, f"{root}/turbine_forecasts", f"{root}/checkpoints/forecasts",
-        transform=lambda rows: scoring.score_frame(fitted, rows),
+        transform=lambda rows: scoring.score_column(model, rows),
     )
     try:
         gold.append(gold_batch(spark, sf_dir))
@@ -101,3 +82,28 @@ def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     finally:
         feed.stop()
     return feed.read()
+
+
+def turbine_inspection_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turbines by the share of their readings forecast as damaged, beside their latest recorded status.
+
+    Equal shares have equal ranks; a turbine without a complete reading has
+    none.  Without a Production model there is nothing to rank: no rows.
+    """
+    model = find_production_model(spark, sf_dir)
+    readings = distinct_readings(spark, sf_dir)
+    scored = scoring.score_column(model, readings) if model else readings.limit(0).withColumn("status_forecast", F.lit(""))
+    turbines = scored.groupBy("ID").agg(
+        F.count(F.lit(1)).alias("readings"), F.count("status_forecast").alias("scored_readings"),
+        F.count(F.when(F.col("status_forecast") == DAMAGED, 1)).alias("damaged_readings"),
+    ).withColumn("damaged_share", F.try_divide("damaged_readings", "scored_readings")).checkpoint()
+    # Turbines with one share take the first place that any of them has.
+    places = global_row_number(turbines.where("damaged_share is not null").select("damaged_share"), [F.desc("damaged_share")], "place")
+    ranks = places.groupBy("damaged_share").agg(F.min("place").cast("long").alias("inspection_rank"))
+    return turbines.join(ranks, "damaged_share", "left").join(latest_status(read_input(spark, sf_dir, "turbine_status_drop")), "ID", "left").select(
+        "ID", "readings", "scored_readings", "damaged_readings", "damaged_share", "inspection_rank", "STATUS")
+
+
+def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted F1 and AUROC of every registered version on the labelled readings of today."""
+    return comparison.compare_versions(*[read_input(spark, sf_dir, t) for t in ("model_versions", "saved_models")], training.ml_table(spark, sf_dir))

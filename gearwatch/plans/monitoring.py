@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gearwatch.operators.comparison import distribution_drift
 from gearwatch.operators.refine import parse_once, to_bronze, to_silver
-from gearwatch.schemas import CHANNELS, SILVER_COLUMNS, SILVER_SCHEMA
+from gearwatch.plans.readings import distinct_readings
+from gearwatch.schemas import CHANNELS, SILVER_SCHEMA
 from gearwatch.session import ensure_checkpoint_dir, read_input
 
 RECORD_KEY = ("shardId", "sequenceNumber")
@@ -24,8 +26,7 @@ def turbine_daily_vibration(spark: SparkSession, folder: str) -> DataFrame:
 
     Equal readings count once.  Readings without a time or with a NaN turbine are left out.
     """
-    silver = to_silver(to_bronze(read_input(spark, folder, "turbine_records")))
-    readings = silver.where(~F.isnan("ID") & F.col("TIMESTAMP").isNotNull()).dropDuplicates(SILVER_COLUMNS)
+    readings = distinct_readings(spark, folder).where("TIMESTAMP is not null")
     measures = [F.count(F.lit(1)).alias("readings")]
     for channel in CHANNELS:
         value = F.when(~F.isnan(channel), F.col(channel))
@@ -103,3 +104,8 @@ def turbine_outages(spark: SparkSession, folder: str) -> DataFrame:
                          F.lead("first").over(Window.partitionBy("ID").orderBy("day")).alias("silent_until"))
     end = F.coalesce(F.unix_micros("silent_until"), F.lit(latest))
     return spells.withColumn("hours", (end - F.unix_micros("silent_from")) / 3_600_000_000).where("hours > 24")
+
+
+def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each channel's field readings have moved from the training data, from 0 (not at all) to 1."""
+    return distribution_drift(distinct_readings(spark, folder), read_input(spark, folder, "turbine_ml_drop"))

@@ -48,3 +48,16 @@ WITH times AS (SELECT DISTINCT ID, TIMESTAMP AS t FROM ({silver_sql()}) WHERE NO
 spells AS (SELECT ID, t, lead(t) OVER (PARTITION BY ID ORDER BY t) AS until, max(t) OVER () AS latest FROM times)
 SELECT ID, t AS silent_from, until AS silent_until, (epoch_us(coalesce(until, latest)) - epoch_us(t)) / 3.6e9 AS hours FROM spells WHERE hours > 24
 """
+
+_FIELD = f"(SELECT DISTINCT * FROM ({silver_sql()}) WHERE NOT isnan(ID))"
+_LATEST_STATUS = """(SELECT CAST(ID AS DOUBLE) AS ID, arg_min(STATUS, (-epoch_us(file_modified), STATUS)) AS STATUS
+  FROM turbine_status_drop WHERE STATUS IS NOT NULL AND ID IS NOT NULL GROUP BY ALL)"""
+GOLD_TRAINING_DROP_SQL = f"""
+SELECT ID, {', '.join(CHANNELS)}, SPEED, TIMESTAMP, s.STATUS FROM {_FIELD} JOIN {_LATEST_STATUS} s USING (ID)
+"""
+
+SENSOR_DRIFT_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS channel, max(f) AS field_values, max(t) AS training_values, max(abs(f_upto / f - t_upto / t)) AS drift
+FROM (SELECT sum(side) OVER () AS f, sum(1 - side) OVER () AS t, sum(side) OVER upto AS f_upto, sum(1 - side) OVER upto AS t_upto
+      FROM (SELECT {c} AS v, 1 AS side FROM {_FIELD} UNION ALL SELECT {c}, 0 FROM turbine_ml_drop) WHERE NOT isnan(v)
+      WINDOW upto AS (ORDER BY v))""" for c in CHANNELS)

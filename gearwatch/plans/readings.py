@@ -8,18 +8,21 @@ applied to the whole record table at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearwatch.operators import lookups
 from gearwatch.operators.refine import (
     gold_check_columns,
     gold_from_records,
+    latest_status,
     payload_rejects,
     status_rows,
     to_bronze,
     to_silver,
     to_silver_with_rescue,
 )
-from gearwatch.session import read_input, spread_small_input
+from gearwatch.schemas import CHANNELS, SILVER_COLUMNS
+from gearwatch.session import new_run_dir, read_input, spread_small_input
 
 
 def bronze_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +33,23 @@ def silver_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return to_silver(bronze_batch(spark, sf_dir))
 
 
+def distinct_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver readings of known turbines, each once, however often it was delivered or sent."""
+    return silver_batch(spark, sf_dir).where(~F.isnan("ID")).dropDuplicates(SILVER_COLUMNS)
+
+
+def gold_training_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write each reading with its turbine's latest status as a file drop that the classifier can learn from.
+
+    Readings of turbines without a status stay out.  The files have the
+    training table's columns, so the drop ingest loads them as they are.
+    """
+    labelled = distinct_readings(spark, sf_dir).join(latest_status(read_input(spark, sf_dir, "turbine_status_drop")), "ID")
+    path = new_run_dir(spark, "training-drop")
+    labelled.select("ID", *CHANNELS, "SPEED", "TIMESTAMP", "STATUS").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def status_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return status_rows(read_input(spark, sf_dir, "turbine_status_drop"))
 

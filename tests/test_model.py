@@ -128,8 +128,9 @@ def test_sql_function_and_column_agree_with_transform(spark, sf_mid, tmp_path):
     fitted.write().overwrite().save(path)
     table = training.ml_table(spark, sf_mid)
     framed = scoring.score_frame(fitted, table)
-    compiled = scoring.score_column(spark, fitted, path, table)
-    fn = scoring.register_sql_function(spark, fitted, path, "predict_test")
+    model = scoring.read_pipeline(spark, fitted, path)
+    compiled = scoring.score_column(model, table)
+    fn = scoring.register_sql_function(spark, model, "predict_test")
     table.createOrReplaceTempView("ml_rows_test")
     sql = spark.sql(f"SELECT *, {fn}(struct({', '.join(CHANNELS)})) AS f FROM ml_rows_test")
     a = Counter((r["ID"], r["TIMESTAMP"], r["prediction"]) for r in framed.collect())
@@ -171,16 +172,16 @@ def test_split_meets_the_share_with_a_hot_group_of_copies(spark):
     assert hot == {"test": 100, "train": 900}
 
 
-def test_deep_models_score_through_node_arrays(spark, sf_mid, tmp_path, monkeypatch):
+def test_deep_models_score_alike_everywhere(spark, sf_mid, tmp_path):
     fitted, _, _ = training.fit_on_split(spark, sf_mid, depth=12)
     path = str(tmp_path / "deep")
     fitted.write().overwrite().save(path)
-    monkeypatch.setattr(scoring, "MAX_INLINE_NODES", 10)
     table = training.ml_table(spark, sf_mid)
     framed = Counter((r["ID"], r["TIMESTAMP"], r["prediction"]) for r in scoring.score_frame(fitted, table).collect())
-    column = scoring.score_column(spark, fitted, path, table)
+    model = scoring.read_pipeline(spark, fitted, path)
+    column = scoring.score_column(model, table)
     assert framed == Counter((r["ID"], r["TIMESTAMP"], r["prediction"]) for r in column.collect())
-    fn = scoring.register_sql_function(spark, fitted, path, "predict_deep")
+    fn = scoring.register_sql_function(spark, model, "predict_deep")
     table.createOrReplaceTempView("ml_rows_deep")
     sql = spark.sql(f"SELECT ID, TIMESTAMP, {fn}(struct({', '.join(CHANNELS)})) AS f FROM ml_rows_deep")
     assert framed == Counter((r["ID"], r["TIMESTAMP"], r["f"]) for r in sql.collect())

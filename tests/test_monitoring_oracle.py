@@ -1,6 +1,6 @@
 import pytest
 
-from gearwatch.plans import monitoring, monitoring_sql
+from gearwatch.plans import monitoring, monitoring_sql, readings
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -8,6 +8,8 @@ CASES = [
     (monitoring.late_readings, monitoring_sql.LATE_READINGS_SQL),
     (monitoring.duplicate_deliveries, monitoring_sql.DUPLICATE_DELIVERIES_SQL),
     (monitoring.turbine_outages, monitoring_sql.TURBINE_OUTAGES_SQL),
+    (monitoring.sensor_drift, monitoring_sql.SENSOR_DRIFT_SQL),
+    (readings.gold_training_drop, monitoring_sql.GOLD_TRAINING_DROP_SQL),
 ]
 
 

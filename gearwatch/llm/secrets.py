@@ -19,16 +19,21 @@ from gearwatch.session import read_input
 
 WORD = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 #: kind, pattern, least length of the part that counts (the value of an assignment, else the match).
-#: Patterns know literals, [classes], groups, |, ?, +, * and {n}; "(?i)" ignores ASCII case.
+#: Patterns know literals, [classes], [^classes], groups, |, ?, + and *; "(?i)" ignores ASCII case.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]+""", 6),
     ("access", r"AKIA[A-Z0-9]+", 20),
     ("hex", r"[0-9a-f]+", 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", 0),
     ("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     ("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     ("web_token", r"eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.][A-Za-z0-9_-]+", 30),
 )
+#: What else belongs to a span once its rule's pattern has matched.  A key reaches to its END line, with no other
+#: line of dashes between.  Where the END line is cut off, it is the fields and base64 lines that follow, of which the last may be short.
+KEY_LINE = "[ \t\r\n\\\"',>|*#]+" + "[A-Za-z0-9+/=]" * 16 + "[A-Za-z0-9+/=]*"
+TAILS = {"private_key": "((-?-?-?-?[^-])*-----END [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+                        f"|([\r\n]+[A-Za-z-]+: [^\r\n]*)*({KEY_LINE})+([ \t\r\n\\\"',>|*#]+[A-Za-z0-9+/=]+)?)?"}
 BASE_KINDS = ("assign", "access", "hex")
 VALUE = frozenset((WORD + "+/_.=-").encode())
 
@@ -84,9 +89,11 @@ class Automaton:
             end = self._choice(begin)
             self.rest.pop()
             return end
-        chars = {char}
+        chars, others = {char}, False
         if char == "[":
-            chars = set()
+            chars, others = set(), self.rest[-1] == "^"
+            if others:
+                self.rest.pop()
             while (char := self.rest.pop()) != "]":
                 if self.rest[-1] == "-" and self.rest[-2] != "]":
                     self.rest.pop()
@@ -95,8 +102,8 @@ class Automaton:
                     chars.add(char)
         if self.any_case:
             chars |= {x for c in chars for x in (c.lower(), c.upper())}
-        end = self.state()
-        self.steps[begin].append((frozenset("".join(chars).encode()), end))
+        end, symbols = self.state(), frozenset("".join(chars).encode())
+        self.steps[begin].append((frozenset(range(256)) - symbols if others else symbols, end))
         return end
 
     def closure(self, states) -> frozenset[int]:
@@ -152,7 +159,8 @@ def compile_rules(patterns: list[str], anywhere: bool) -> tuple[list[list[int]],
 @functools.cache
 def rule_tables(rules=RULES):
     """The combined automaton and each rule's own; compiled once and sent to the tasks."""
-    return compile_rules([p for _, p, _ in rules], anywhere=True), [compile_rules([p], anywhere=False) for _, p, _ in rules]
+    return compile_rules([p for _, p, _ in rules], anywhere=True), [
+        compile_rules([p + TAILS.get(kind, "")], anywhere=False) for kind, p, _ in rules]
 
 
 class SecretScanner:

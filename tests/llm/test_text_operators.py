@@ -74,6 +74,20 @@ def test_secrets_equal_regular_expressions():
         assert [s for s in scanner.scan(text) if s[2] < 3] == expected(text)
 
 
+def test_no_part_of_a_private_key_stays(spark):
+    # Random letters made up for the test; none is a real key.
+    rng = random.Random(4)
+    lines = ["".join(rng.choice(secrets.WORD + "+/") for _ in range(n)) for n in (64, 64, 64, 23)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    whole = ["\n".join([begin, *lines, end]), "\r\n  ".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), " ".join([begin, *lines, end]),
+             begin + "\n" + fields + "\n".join([*lines, end]), "\n".join([begin, *lines, end]).replace("KEY", "KEY BLOCK").replace("RSA", "PGP")]
+    cut = ["\n".join([begin, *lines]), begin + "\n" + fields + "\n".join(lines), "\n".join([begin, *lines[:3], lines[3][:5]])]
+    texts = [f"é before {key}\nbetween {key} after" for key in whole] + [f"é before {key}" for key in cut] + [f"{begin} starts a key"]
+    masked = [r.text for r in secrets.mask_secrets(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).orderBy("i").collect()]
+    assert masked == ["é before [secret]\nbetween [secret] after"] * len(whole) + ["é before [secret]"] * len(cut) + ["[secret] starts a key"]
+
+
 def test_repeated_words_equal_a_plain_count():
     rng = random.Random(2)
     for size in [0, 4, 5, 6, 30, 200]:

@@ -1,16 +1,17 @@
-"""Documents whose word-shingle sets have a Jaccard similarity of at least 0.9.
+"""Documents whose word-shingle sets have at least a given Jaccard similarity.
 
 Equal sets are one node.  Small sets (light) are joined by enumerating their
 subsets with at most one shingle missing: two light sets link only if they share
-such a subset.  Large sets (heavy) are joined over inverted lists.  A list belongs
-to a part of the shingle space together with everything a set has there, and
-there is one part more than linked sets can differ in, so linked sets meet in at
-least one list, while a passage that thousands share makes no long list.  The
-size where lists become cheaper than subsets is the boundary.
-
-A list never expands into all its pairs.  Its members are first compared with its
-first member; then only members that are still in different components meet, if
-their parity sketches, whose distance never exceeds the sets' difference, allow it.
+such a subset.  Large sets (heavy) are joined over inverted lists of their rarest
+shingles.  All sets order their shingles alike, rare ones first, so linked sets
+share one of their first few, and text that thousands of pages repeat comes last
+and makes no list as long as a page has enough words of its own.
+
+The shingles before the first shared one all differ.  So in one of two linked sets
+it stands very early (near), and members of a list that both have it further back
+never meet.  Members are first compared with one near member; then only members
+that are still in different components meet, if their parity sketches, whose
+distance never exceeds the sets' difference, allow it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from gearwatch.llm.batches import CACHED_WORDS, add_columns
 from gearwatch.llm.components import connected_components
 from gearwatch.session import ensure_checkpoint_dir, read_input
 
-#: Largest set for which one missing shingle covers every link at 0.9.
-LARGEST_LIGHT = 17
+#: Shingles are counted in this many buckets, over this share of the texts.  Both decide only how long the lists get.
+BUCKETS = 1 << 18
+COUNTED_SHARE = 0.1
 SKETCH_WORDS = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -64,40 +66,34 @@ class Shingles:
         return np.unique(runs)
 
 
-def list_price(size: int) -> float:
-    """Rows that inverted lists cost a set: its parts in two size classes, each read and then written."""
-    return 4 * (size // 9 + 1)
+def light_limit(percent: int) -> int:
+    """The largest size for which one missing shingle covers every link."""
+    return (2 * percent - 1) // (100 - percent) if percent < 100 else 0
 
 
-def light_limit() -> int:
-    """The boundary: the largest size whose subsets cost no more rows than its lists."""
-    return max((n for n in range(1, LARGEST_LIGHT + 1) if n + 1 <= list_price(n)), default=0)
-
-
-def size_classes(first: int, top: int) -> list[int]:
-    """Class bounds such that linked sets lie in one class or in neighbouring ones."""
-    bounds = [first]
-    while bounds[-1] <= top:
-        bounds.append(bounds[-1] * 10 // 9 + 1)
-    return [*bounds, bounds[-1] * 10 // 9 + 1]
-
-
-def join_keys(shingles: np.ndarray, light: int) -> np.ndarray:
-    """Keys of a set; two sets that link have one in common."""
-    size, keys = len(shingles), []
+def join_keys(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a set, and how many of them, from the first on, are near; two sets that link share a key that is near in one of them."""
+    size, light = len(shingles), light_limit(percent)
+    subsets = ordered = np.zeros(0, dtype=np.uint64)
+    near = 0
     if 0 < size <= light + 1:
         total = mix(shingles).sum(dtype=np.uint64)
-        keys.append(mix(np.append(total - mix(shingles), total)))
+        subsets = np.unique(mix(np.append(total - mix(shingles), total)))
     if size > light:
-        bounds = size_classes(light + 1, size)
-        own = int(np.searchsorted(bounds, size, side="right")) - 1
-        for level in {own, max(0, own - 1)}:
-            parts = (bounds[level + 1] - 1) // 9 + 1
-            place = ((shingles >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-            content = np.zeros(parts, dtype=np.uint64)
-            np.add.at(content, place, mix(shingles ^ ODD))
-            keys.append(mix(content * ODD + np.arange(parts, dtype=np.uint64) + np.uint64(level << 32)))
-    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.uint64)
+        common = commonness[(shingles % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
+        ordered = np.sort(common << np.uint64(56) | shingles >> np.uint64(8))[:size * (100 - percent) // 100 + 1]
+        near = size * (100 - percent) // (100 + percent) + 1
+    return np.concatenate([subsets, ordered]), len(subsets) + near
+
+
+def shingle_commonness(docs: DataFrame, width: int) -> np.ndarray:
+    """For each bucket of shingles, a number from 0 to 255 that grows with how many texts have them."""
+    buckets = add_columns(docs.select("text").sample(COUNTED_SHARE, seed=1), lambda: lambda t, s=Shingles(width): [
+        [(s.of(x) % np.uint64(BUCKETS)).astype(np.int32) for x in t]], "buckets array<int>")
+    counts = buckets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
+    commonness = np.zeros(BUCKETS, dtype=np.uint8)
+    commonness[counts["bucket"].to_numpy()] = np.minimum(255, 4 * np.log2(counts["count"].to_numpy()))
+    return commonness
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -106,11 +102,20 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _alike(percent: int):
+    """Whether sizes and sketches of the sets a and b leave a link possible."""
+    apart_bits = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (apart_bits * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))) & (
+        100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that link, by comparing whole sets."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = add_columns(texts.join(wanted, "node"), lambda: lambda t, s=Shingles(width): [[s.of(x).view(np.int64) for x in t]],
-                       "shingles array<long>").select("node", "shingles").checkpoint()
+    texts = add_columns(docs.select("text"), lambda: lambda t, s=Shingles(width): [
+        [xxhash.xxh3_128_digest(h.tobytes()) if len(h := s.of(x)) else None for x in t]], "node binary")
+    sets = add_columns(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), lambda: lambda t, s=Shingles(width): [
+        [s.of(x).view(np.int64) for x in t]], "shingles array<long>").select("node", "shingles").checkpoint()
     one, other = sets.toDF("a", "one"), sets.toDF("b", "other")
     both = pairs.join(one, "a").join(other, "b")
     shared = F.size(F.array_intersect("one", "other"))
@@ -120,12 +125,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest linked doc_id, to (doc_id, text) rows.
 
-    ``percent`` may be 90 or more.  Documents without words link with nothing.
+    ``percent`` is a whole number from 1 to 100.  Documents without words link with nothing.
     """
-    if percent < 90:
-        raise ValueError("the key scheme covers similarities of 90 percent or more")
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
     ensure_checkpoint_dir(docs.sparkSession)
-    light = light_limit()
+    commonness = shingle_commonness(docs, width)
 
     def make():
         shingles = Shingles(width)
@@ -133,37 +138,33 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         def describe(texts):
             sets = [shingles.of(t) for t in texts]
             nodes = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            return ([len(s) for s in sets], nodes, [join_keys(s, light).view(np.int64) for s in sets], [parity_sketch(s) for s in sets])
+            keys, near = zip(*(join_keys(s, commonness, percent) for s in sets))
+            return [len(s) for s in sets], nodes, [k.view(np.int64) for k in keys], near, [parity_sketch(s) for s in sets]
         return describe
 
-    described = add_columns(docs.select("doc_id", "text"), make, "n_shingles long, node binary, keys array<long>, sketch array<long>")
+    described = add_columns(docs.select("doc_id", "text"), make, "n_shingles long, node binary, keys array<long>, n_near int, sketch array<long>")
     rows = described.drop("text").checkpoint()
     members = rows.where("node is not null")
-    lists = members.select(F.explode("keys").alias("key"), "node")
+    lists = members.select(F.posexplode("keys").alias("place", "key"), "node", "n_near").select("key", "node", (F.col("place") < F.col("n_near")).alias("near"))
     # Equal sets are one node, so a list counts only if its smallest and largest member differ.
-    heads = lists.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail")).where("head <> tail").drop("tail")
-    meeting = lists.join(heads, "key").distinct().checkpoint()
-    texts = add_columns(docs.select("text"), lambda: lambda t, s=Shingles(width): [
-        [xxhash.xxh3_128_digest(h.tobytes()) if len(h := s.of(x)) else None for x in t]], "node binary")
-    texts = texts.join(meeting.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    heads = lists.groupBy("key").agg(F.min(F.when(F.col("near"), F.col("node"))).alias("head"), F.min("node").alias("low"), F.max("node").alias("high"))
+    meeting = lists.join(heads.where("head is not null and low <> high").select("key", "head"), "key").distinct().checkpoint()
+    sketches = members.select("node", "n_shingles", "sketch").join(meeting.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     stars = meeting.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(stars, texts, width, percent)
+    sized = stars.join(sketches.toDF("a", "n_shingles_a", "sketch_a"), "a").join(sketches.toDF("b", "n_shingles_b", "sketch_b"), "b")
+    links = _verified(sized.where(_alike(percent)).select("a", "b").checkpoint(), docs, width, percent)
     found = connected_components(links)
     # What the first comparison left apart: lists whose members are in several components.
-    sketches = members.select("node", "n_shingles", "sketch").dropDuplicates(["node"]).join(meeting.select("node").distinct(), "node", "left_semi")
     known = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = meeting.select("key", "node").join(known, "node")
+    open_lists = meeting.select("key", "node", "near").join(known, "node")
     apart = open_lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    left = open_lists.join(apart, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in known.columns])
-    right = left.toDF("key", *[f"{c}_b" for c in known.columns])
-    apart_bits = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    possible = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & (
-        apart_bits * (100 + percent) <= (100 - percent) * sizes) & (
-        100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    rest = left.join(right, (left["key"] == right["key"]) & possible).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().checkpoint()
+    left = open_lists.join(apart, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in ["near", *known.columns]])
+    right = left.toDF("key", *[f"{c}_b" for c in ["near", *known.columns]])
+    possible = (F.col("component_a") != F.col("component_b")) & (~F.col("near_b") | (F.col("node_a") < F.col("node_b"))) & _alike(percent)
+    met = left.where("near_a").join(right, (left["key"] == right["key"]) & possible)
+    rest = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
-        found = connected_components(links.union(_verified(rest, texts, width, percent)))
+        found = connected_components(links.union(_verified(rest, docs, width, percent)))
     named = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

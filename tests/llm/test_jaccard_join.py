@@ -1,17 +1,20 @@
 import random
 
-from gearwatch.llm.jaccard_join import similar_documents
+import numpy as np
+import pytest
 
+from gearwatch.llm.jaccard_join import BUCKETS, Shingles, join_keys, similar_documents
 
-def brute_force(rows):
+
+def brute_force(rows, width, percent):
     """Components by comparing all pairs."""
     def shingles(text):
         words = (text or "").split()
-        return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+        return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
     sets = [(i, shingles(t)) for i, t in rows]
     name = {i: i for i, _ in rows}
     changed = True
-    links = [(i, j) for i, a in sets for j, b in sets if i < j and a and b and 100 * len(a & b) >= 90 * len(a | b)]
+    links = [(i, j) for i, a in sets for j, b in sets if i < j and a and b and 100 * len(a & b) >= percent * len(a | b)]
     while changed:
         changed = False
         for i, j in links:
@@ -21,7 +24,8 @@ def brute_force(rows):
     return {i: (len(s), name[i]) for i, s in sets}
 
 
-def test_same_components_as_all_pairs(spark):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_same_components_as_all_pairs(spark, width, percent):
     rng = random.Random(5)
     texts = [None, "", " \n", "one", "one", "one two", "one two three"]
     for size in [8, 11, 12, 18, 19, 20, 21, 22, 40, 60, 150, 400]:
@@ -39,8 +43,19 @@ def test_same_components_as_all_pairs(spark):
             texts.append(" ".join(copy))
     rows = list(enumerate(texts))
     rng.shuffle(rows)
-    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, width, percent)
+
+
+def test_template_pages_do_not_meet():
+    """Pages that share 300 shingles and have 40 own ones are too different to link, so no list may hold many of them."""
+    rng, shingles = random.Random(6), Shingles(1)
+    template = [f"t{i}" for i in range(300)]
+    pages = [shingles.of(" ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(40)])) for _ in range(200)]
+    commonness = np.zeros(BUCKETS, dtype=np.uint8)
+    commonness[(shingles.of(" ".join(template)) % np.uint64(BUCKETS)).astype(int)] = 30
+    keys = np.concatenate([join_keys(page, commonness, 90)[0] for page in pages])
+    assert np.unique(keys, return_counts=True)[1].max() < 10
 
 
 def test_empty_table(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.llm import fertility, jaccard_join, neighbours, packing, secrets
-from gearwatch.session import new_run_dir, read_input
+from gearwatch.session import ensure_checkpoint_dir, new_run_dir, read_input
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,13 +20,17 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, with the smallest id, of each group with a similarity of 0.9 or more over 3-word shingles.
+    """Keep one document, with the smallest id, of each group with a similarity of 0.8 or more over 5-word shingles.
 
-    Rows that repeat a kept id are copies of the kept row or rivals for its id; one of them stays.
+    Rows are told apart by a stored number, since ids may be missing or shared by different texts.
     """
-    groups = jaccard_join.similar_documents(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    ensure_checkpoint_dir(spark)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = jaccard_join.similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ ROOT_PARTS = 4096
 BREAK = b"\xff"
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + SEPARATORS, b"abcdefghijklmnopqrstuvwxyz" + BREAK * len(SEPARATORS))
-STATES = "lang string, state string, part int, arcs array<struct<word:string,weight:long>>"
+#: A state's arcs are its next words, joined by blanks, and their weights: far smaller in a shuffle than a list of pairs.
+STATES = "lang string, state string, part int, words string, weights array<int>"
 
 
 def split_words(text: str) -> list[bytes]:
@@ -116,11 +117,12 @@ class Shard:
         order = np.lexsort((part, states)) if part.any() else slice(None)
         states, labels, counts, part = states[order], labels[order], counts[order], part[order]
         first = np.flatnonzero((np.diff(states, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-        arcs = pa.StructArray.from_arrays([words.take(pa.array(labels)).cast(pa.string()), pa.array(counts)], names=["word", "weight"])
+        ends = pa.array(np.append(first, len(states)).astype(np.int32))
+        next_words = pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(labels))), b" ")
         return pa.RecordBatch.from_arrays([
             pa.array([self.lang] * len(first), type=pa.string()), names.take(pa.array(states[first])).cast(pa.string()),
-            pa.array(part[first].astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(first, len(states)).astype(np.int32)), arcs),
-        ], names=["lang", "state", "part", "arcs"])
+            pa.array(part[first].astype(np.int32)), next_words.cast(pa.string()), pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32))),
+        ], names=["lang", "state", "part", "words", "weights"])
 
 
 def gather(batches, size: int = SHARD_WORDS):
@@ -147,7 +149,8 @@ def count_phrases(texts: DataFrame, sizes: range, frequent: np.ndarray | None =
             yield from shard.automaton(sizes, table, hot.get(shard.lang, []))
 
     # Spark unites the automata by state; equal arcs then lie in one task and are summed without another shuffle.
-    arcs = texts.mapInArrow(build, STATES).repartition("lang", "state", "part").select("lang", "state", "part", F.inline("arcs"))
+    arcs = texts.mapInArrow(build, STATES).repartition("lang", "state", "part").select(
+        "lang", "state", "part", F.inline(F.arrays_zip(F.split("words", " ").alias("word"), F.col("weights").alias("weight"))).alias("word", "weight"))
     united = arcs.groupBy("lang", "state", "part", "word").agg(F.sum("weight").alias("n"))
     return united.select("lang", F.ltrim(F.concat_ws(" ", "state", "word")).alias("phrase"), "n")
 

@@ -16,7 +16,10 @@ distance never exceeds the sets' difference, allow it.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from gearwatch.session import ensure_checkpoint_dir, read_input
 BUCKETS = 1 << 18
 COUNTED_SHARE = 0.1
 SKETCH_WORDS = 8
+WANTED_BITS = 1 << 25
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -46,12 +50,12 @@ class Shingles:
     def __init__(self, width: int):
         self.width, self.known = width, {}
 
-    def of(self, text: str) -> np.ndarray:
-        """Distinct hashes, ascending; a text of fewer words is one shingle."""
+    def of(self, text: bytes) -> np.ndarray:
+        """Distinct hashes, ascending, of a text in UTF-8; one of fewer words is one shingle."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         known, hashes = self.known, []
-        for word in text.encode().translate(LOWER).split():
+        for word in text.translate(LOWER).split():
             value = known.get(word)
             if value is None:
                 value = known[word] = xxhash.xxh3_64_intdigest(word)
@@ -66,6 +70,11 @@ class Shingles:
         return np.unique(runs)
 
 
+def node_of(shingles: np.ndarray) -> bytes | None:
+    """A name for a set, equal for equal sets; none for the empty one."""
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+
+
 def light_limit(percent: int) -> int:
     """The largest size for which one missing shingle covers every link."""
     return (2 * percent - 1) // (100 - percent) if percent < 100 else 0
@@ -89,7 +98,7 @@ def join_keys(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tup
 def shingle_commonness(docs: DataFrame, width: int) -> np.ndarray:
     """For each bucket of shingles, a number from 0 to 255 that grows with how many texts have them."""
     buckets = add_columns(docs.select("text").sample(COUNTED_SHARE, seed=1), lambda: lambda t, s=Shingles(width): [
-        [(s.of(x) % np.uint64(BUCKETS)).astype(np.int32) for x in t]], "buckets array<int>")
+        [(s.of(x.encode()) % np.uint64(BUCKETS)).astype(np.int32) for x in t]], "buckets array<int>")
     counts = buckets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
     commonness = np.zeros(BUCKETS, dtype=np.uint8)
     commonness[counts["bucket"].to_numpy()] = np.minimum(255, 4 * np.log2(counts["count"].to_numpy()))
@@ -109,17 +118,53 @@ def _alike(percent: int):
         100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that link, by comparing whole sets."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = add_columns(docs.select("text"), lambda: lambda t, s=Shingles(width): [
-        [xxhash.xxh3_128_digest(h.tobytes()) if len(h := s.of(x)) else None for x in t]], "node binary")
-    sets = add_columns(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), lambda: lambda t, s=Shingles(width): [
-        [s.of(x).view(np.int64) for x in t]], "shingles array<long>").select("node", "shingles").checkpoint()
-    one, other = sets.toDF("a", "one"), sets.toDF("b", "other")
-    both = pairs.join(one, "a").join(other, "b")
-    shared = F.size(F.array_intersect("one", "other"))
-    return both.where(100 * shared >= percent * (F.size("one") + F.size("other") - shared)).select("a", "b").checkpoint()
+def wanted_rows(pairs: DataFrame, rows: DataFrame) -> np.ndarray:
+    """A table of fixed size with one bit set for one row of each text in the pairs; a few other rows share these bits."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    chosen = rows.select("node", F.xxhash64("doc_id").alias("row")).join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
+    place = F.pmod("row", F.lit(WANTED_BITS))
+    found = chosen.select((place / 64).cast("int").alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit")).groupBy(
+        "at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(WANTED_BITS // 64, dtype=np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that link, by comparing whole sets.
+
+    Only texts that are in a pair leave the scan, packed: that takes a third of the room of their shingles.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted_rows(pairs, rows))
+
+    def pack(batches):
+        shingles, codec = Shingles(width), pa.Codec("zstd")
+        for batch in batches:
+            place = batch.column(0).to_numpy() % WANTED_BITS
+            hit = (wanted.value[place // 64] >> (place % 64).astype(np.uint64)) & np.uint64(1) == 1
+            texts = [t.encode() for t in batch.column(1).filter(pa.array(hit)).to_pylist() if t]
+            nodes = [node_of(shingles.of(t)) for t in texts]
+            packed = [len(t).to_bytes(8) + codec.compress(t, asbytes=True) for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, type=pa.binary()), pa.array(packed, type=pa.binary())], names=["node", "packed"])
+
+    def compare(batches):
+        shingles, codec = Shingles(width), pa.Codec("zstd")
+
+        @lru_cache(maxsize=8)
+        def unpack(text: bytes) -> np.ndarray:
+            return shingles.of(codec.decompress(text[8:], int.from_bytes(text[:8]), asbytes=True))
+
+        for batch in batches:
+            link = []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                one, other = unpack(one.as_py()), unpack(other.as_py())
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                link.append(100 * shared >= percent * (len(one) + len(other) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(link, type=pa.bool_()))
+
+    texts = docs.select(F.xxhash64("doc_id"), "text").mapInArrow(pack, "node binary, packed binary").groupBy("node").agg(F.min("packed").alias("packed"))
+    both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b").select("a", "b", "one", "other")
+    return both.mapInArrow(compare, "a binary, b binary").checkpoint()
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -136,8 +181,8 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         shingles = Shingles(width)
 
         def describe(texts):
-            sets = [shingles.of(t) for t in texts]
-            nodes = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            sets = [shingles.of(t.encode()) for t in texts]
+            nodes = [node_of(s) for s in sets]
             keys, near = zip(*(join_keys(s, commonness, percent) for s in sets))
             return [len(s) for s in sets], nodes, [k.view(np.int64) for k in keys], near, [parity_sketch(s) for s in sets]
         return describe
@@ -152,7 +197,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     sketches = members.select("node", "n_shingles", "sketch").join(meeting.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     stars = meeting.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     sized = stars.join(sketches.toDF("a", "n_shingles_a", "sketch_a"), "a").join(sketches.toDF("b", "n_shingles_b", "sketch_b"), "b")
-    links = _verified(sized.where(_alike(percent)).select("a", "b").checkpoint(), docs, width, percent)
+    links = _verified(sized.where(_alike(percent)).select("a", "b").checkpoint(), rows, docs, width, percent)
     found = connected_components(links)
     # What the first comparison left apart: lists whose members are in several components.
     known = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -164,7 +209,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     met = left.where("near_a").join(right, (left["key"] == right["key"]) & possible)
     rest = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
-        found = connected_components(links.union(_verified(rest, docs, width, percent)))
+        found = connected_components(links.union(_verified(rest, rows, docs, width, percent)))
     named = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

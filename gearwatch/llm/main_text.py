@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from gearwatch.session import read_input
+from gearwatch.session import new_run_dir, read_input
 
 #: A page's vote goes to the innermost element with at least this share of its text.
 MOST_TEXT = 0.75
@@ -197,7 +197,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     winners = counted.join(totals, "host").where(F.col("votes") >= LEAST_VOTES * F.col("all_votes")).groupBy(F.col("host").alias("_host")).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("order"), "path")))["path"].alias("_paths"))
     kept = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    # No hint: Spark broadcasts the hosts' paths if they are small, and else deals out the pages and splits a host that has too many.
+    # As a written table their size is known: Spark sends it to every task if it is small, and only else deals out the pages by host.
+    folder = new_run_dir(pages.sparkSession, "host-paths")
+    winners.write.parquet(folder)
+    winners = pages.sparkSession.read.parquet(folder)
     matched = pages.select(*kept, F.col("html").alias("_html"), host.alias("_host")).join(winners, "_host", "left").select(*kept, "_html", "_paths")
     schema = T.StructType([*matched.schema.fields[:len(kept)], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 

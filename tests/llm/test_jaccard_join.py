@@ -51,9 +51,9 @@ def test_template_pages_do_not_meet():
     """Pages that share 300 shingles and have 40 own ones are too different to link, so no list may hold many of them."""
     rng, shingles = random.Random(6), Shingles(1)
     template = [f"t{i}" for i in range(300)]
-    pages = [shingles.of(" ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(40)])) for _ in range(200)]
+    pages = [shingles.of(" ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(40)]).encode()) for _ in range(200)]
     commonness = np.zeros(BUCKETS, dtype=np.uint8)
-    commonness[(shingles.of(" ".join(template)) % np.uint64(BUCKETS)).astype(int)] = 30
+    commonness[(shingles.of(" ".join(template).encode()) % np.uint64(BUCKETS)).astype(int)] = 30
     keys = np.concatenate([join_keys(page, commonness, 90)[0] for page in pages])
     assert np.unique(keys, return_counts=True)[1].max() < 10
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -29,7 +31,10 @@ BANDS = {
 #: Texts with fewer tokens say too little about their fertility and are kept.
 LEAST_TOKENS = 30
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-            "chars_per_token double, byte_share double, token_entropy double, script string, kept boolean")
+            "kept boolean, chars_per_token double, byte_share double, token_entropy double, script string")
+KEPT = 6
+#: The encoder's pattern overflows on gaps of about a million blanks, so longer ones are encoded in parts.
+LONG_GAP = re.compile(r"\s{100000}")
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -94,7 +99,8 @@ def rule_maker(vocabulary: str, bands: dict = BANDS):
         def measure(texts):
             rows = []
             for text in texts:
-                ids = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+                cuts = [0, *(gap.end() for gap in LONG_GAP.finditer(text)), len(text)]
+                ids = np.array([i for part in itertools.pairwise(cuts) for i in encoding.encode_ordinary(text[slice(*part)])], dtype=np.int64)
                 raw = text.encode()
                 words = raw.split()
                 n, n_repeat = len(words), repeated_words(words)
@@ -110,7 +116,7 @@ def rule_maker(vocabulary: str, bands: dict = BANDS):
                 reach = min(10.0, np.log2(max(2, len(ids))))
                 fine = len(ids) < LEAST_TOKENS or (low <= fertility <= high and split_bytes <= most_bytes and entropy >= spread * reach)
                 rows.append((n, len(b"".join(words).decode()), len(raw) - len(raw.translate(None, SYMBOLS)), repeated_lines(raw),
-                             n_repeat, failed, fertility, split_bytes, entropy, script, bool(fine and not failed)))
+                             n_repeat, failed, bool(fine and not failed), fertility, split_bytes, entropy, script))
             return list(zip(*rows))
         return measure
     return make
@@ -128,7 +134,7 @@ def judge_documents(docs: DataFrame, vocabulary: str | None = None, bands: dict
 
 def keep_documents(docs: DataFrame, vocabulary: str | None = None, bands: dict = BANDS) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    return add_columns(docs, rule_maker(vocabulary or multilingual_ranks(), bands), MEASURES, keep=lambda *m: m[-1])
+    return add_columns(docs, rule_maker(vocabulary or multilingual_ranks(), bands), MEASURES, keep=lambda *m: m[KEPT])
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

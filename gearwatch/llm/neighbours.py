@@ -69,7 +69,7 @@ class QualityModel:
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
 
     def score(self, texts: list[str], block: int = 512) -> np.ndarray:
         """Similarity-weighted share of good neighbours; 0 for a text without words."""
@@ -89,10 +89,10 @@ class QualityModel:
 def train_quality(spark: SparkSession, folder: str, most: int = MOST_LABELLED) -> QualityModel:
     """Learn from at most ``most`` labelled documents; without any, every text counts as good."""
     sample = labelled_texts(spark, folder, "quality", most).select("text", "label")
-    rows = add_columns(sample, lambda: lambda texts: [[term_vector(t) for t in texts]], "terms array<float>").drop("text").toPandas()
-    if not len(rows):
+    rows = add_columns(sample, lambda: lambda texts: [[term_vector(t) for t in texts]], "terms array<float>").drop("text").toArrow().combine_chunks()
+    if not rows.num_rows:
         return QualityModel(np.ones((1, TERMS), dtype=np.float32), np.ones(1))
-    return QualityModel(np.stack(rows["terms"].to_numpy()).astype(np.float32), rows["label"].to_numpy())
+    return QualityModel(rows["terms"].chunk(0).flatten().to_numpy().reshape(-1, TERMS), rows["label"].to_numpy())
 
 
 def scorer(spark: SparkSession, model: QualityModel):

@@ -32,6 +32,9 @@ JSON_OPTIONS = {
 # The parser takes NaN and infinities without quotes, which JSON doesn't have,
 # for numbers.  Text that may hold one is checked by a strict parser first.
 BARE_WORD = r"[:,\[]\s*[-+]?(NaN|INF|Infinity)"
+# It also stops at the end of the first object.  Only text with a brace before its
+# last one can hold more, so only that is checked for being one object.
+INNER_BRACE = r"(?s)\}.*\}"
 
 
 def strip_blanks(c: Column) -> Column:
@@ -61,9 +64,14 @@ def parse_payload(value: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Colum
     gives NaN; other text, other JSON types or a missing key give null for
     that field only.  A timestamp string may use ``T`` or a space, up to six
     fraction digits and an optional ``Z`` or offset (UTC when absent); a JSON
-    integer is epoch seconds.  Text that is not a JSON object gives null.
+    integer is epoch seconds.  Text that is not exactly one JSON object gives null.
     """
-    whole = value.rlike(r"}\s*$") & (~value.rlike(BARE_WORD) | F.try_parse_json(value).isNotNull())
+    in_list = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    whole = (
+        value.rlike(r"}\s*$")
+        & (~value.rlike(BARE_WORD) | F.try_parse_json(value).isNotNull())
+        & (~value.rlike(INNER_BRACE) | F.coalesce(F.size(in_list) == 1, F.lit(False)))
+    )
     return F.from_json(F.when(whole, value), schema, JSON_OPTIONS)
 
 
@@ -79,11 +87,17 @@ def _top_level(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(inside, r"\{[^{}]*\}", "null"), r"\{[^{}]*\}", "null")
 
 
-def _raw_number(top: Column, key: Column) -> Column:
-    """The number text that follows ``"key":``, exactly as sent."""
+def _raw_value(value: Column, top: Column, key: Column) -> Column:
+    """The text of the number, object or array that follows the first ``"key":``, as sent.
+
+    Objects and arrays are found up to two levels deep.
+    """
     escaped = F.call_function("regexp_replace", key, F.lit(r"([\\.^$|?*+()\[\]{}])"), F.lit(r"\\$1"))
-    pattern = F.concat(F.lit('"'), escaped, F.lit(r'"\s*:\s*(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)'))
-    return F.call_function("regexp_extract", top, pattern, F.lit(1))
+    name = F.concat(F.lit('"'), escaped, F.lit(r'"\s*:\s*'))
+    number = F.call_function("regexp_extract", top, F.concat(name, F.lit(r"(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)")), F.lit(1))
+    inner = r"(\{(?:[^{}]++|\{[^{}]*+\})*+\}|\[(?:[^\[\]]++|\[[^\[\]]*+\])*+\])"
+    nested = F.call_function("regexp_extract", value, F.concat(name, F.lit(inner)), F.lit(1))
+    return F.when(number != F.lit(""), number).otherwise(nested)
 
 
 def strict_numbers(value: Column, parsed: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
@@ -107,11 +121,12 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
 
     A field is rescued when its key is not in the schema (matched exactly),
     or when it is a schema key whose non-null value did not parse.  Values
-    keep their JSON type and text; top-level numbers keep the digits they were
-    sent with.
+    keep their JSON type and the text they were sent with.  A key sent more
+    than once is rescued each time.
     """
     known = [f.name for f in schema.fields]
-    fields = F.try_parse_json(value).try_cast("map<string,variant>")
+    # Read as a map, since a key may be sent more than once.
+    fields = F.from_json(value, "map<string,variant>")
 
     def misfit(k: Column, v: Column) -> Column:
         bad = F.lit(False)
@@ -119,14 +134,14 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
             bad = bad | ((k == F.lit(name)) & ~F.is_variant_null(v) & parsed.getField(name).isNull())
         return ~k.isin(known) | bad
 
-    kept = F.map_filter(fields, misfit)
+    kept = F.filter(F.map_entries(fields), lambda e: misfit(e["key"], e["value"]))
     top = _top_level(value)
 
     def as_json(e: Column) -> Column:
-        number = F.schema_of_variant(e["value"]).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
-        raw = _raw_number(top, e["key"])
-        text = F.when(number & (raw != F.lit("")), raw).otherwise(F.to_json(e["value"]))
+        raw, own = _raw_value(value, top, e["key"]), F.to_json(e["value"])
+        # The text as sent counts only if it means the same: the key may also occur elsewhere.
+        text = F.when(F.to_json(F.try_parse_json(raw)) == own, raw).otherwise(own)
         return F.concat(_json_string(e["key"]), F.lit(":"), text)
 
-    body = F.array_join(F.transform(F.map_entries(kept), as_json), ",")
+    body = F.array_join(F.transform(kept, as_json), ",")
     return F.when(F.size(kept) > 0, F.concat(F.lit("{"), body, F.lit("}")))

@@ -721,11 +721,9 @@ class VersionedTable:
         version = self._next_version(commits)
         schema = commits[-1].schema
         sizes = self.files(commits[-1].version).agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
-        # Rounded down, so the files reach the target and don't count as small again.
-        n_files = max(1, (sizes["b"] or 0) // target_file_bytes)
-        live = self._rows(None, commits)
-        if live.rdd.getNumPartitions() > n_files:
-            live = live.coalesce(n_files)
+        # Fewer files than would fit, so that each reaches the target; dealt out row by row, so that they are alike.
+        n_files = max(1, int((sizes["b"] or 0) / (1.25 * target_file_bytes)))
+        live = self._rows(None, commits).repartition(n_files)
         path = f"{self.path}/snapshots/version={version}/write={uuid.uuid4().hex[:12]}"
         live.write.mode("overwrite").parquet(path)
         return self._write_commit(
@@ -736,6 +734,14 @@ class VersionedTable:
             params={"files_before": sizes["n"], "target_file_bytes": target_file_bytes},
         )
 
+    def snapshot(self) -> str:
+        """A folder with exactly the latest version's rows, compacting the table first if need be."""
+        last = self.commits()[-1]
+        if last.snapshot_path is None:
+            self.compact()
+            last = self.commits()[-1]
+        return last.snapshot_path
+
     def small_files(self, target_file_bytes: int) -> int:
         """How many files of the latest version are below ``target_file_bytes``."""
         return self.files().where(F.col("length") < target_file_bytes).count()

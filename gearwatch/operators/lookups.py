@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import functools
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def reading_count(gold: DataFrame, turbine_id: float) -> DataFrame:
@@ -61,3 +62,19 @@ def conflicting_status_ids(status_drop: DataFrame) -> DataFrame:
         "statuses",
         (F.size("statuses") > 1).alias("conflicting"),
     )
+
+
+def database_tables(spark: SparkSession) -> DataFrame:
+    """The active database's tables with their columns and row counts, one row each; temporary views are left out."""
+    db = spark.catalog.currentDatabase()
+    reports = []
+    for table in spark.catalog.listTables(db):
+        if table.isTemporary:
+            continue
+        rows = spark.read.table(f"{db}.{table.name}")
+        names = F.array(*[F.lit(c) for c in rows.columns])
+        reports.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(db).alias("db"), F.lit(table.name.lower()).alias("table_name"), names.alias("column_names"), "row_count"))
+    if not reports:
+        return spark.createDataFrame([], "db string, table_name string, column_names array<string>, row_count bigint")
+    return functools.reduce(DataFrame.union, reports)

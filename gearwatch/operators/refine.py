@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields, strict_numbers
 from gearwatch.schemas import GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
@@ -41,15 +42,15 @@ def parse_once(bronze: DataFrame, schema=None, keep=("value",)) -> DataFrame:
     return raw.select(F.inline(F.array(F.struct(parsed.alias("_payload"), *keep))))
 
 
-def to_silver(bronze: DataFrame, carry=()) -> DataFrame:
+def to_silver(bronze: DataFrame, carry=(), schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
     """Parse payloads against the sensor schema; keep rows with a numeric ID.
 
-    TORQUE is dropped, and so is every record whose payload is not a JSON
-    object carrying a JSON-number ``ID``.  ``carry`` names bronze columns
-    to pass through.
+    Payload fields outside ``schema`` (by default TORQUE) are dropped, and so
+    is every record whose payload is not a JSON object carrying a JSON-number
+    ``ID``.  ``carry`` names bronze columns to pass through.
     """
-    parsed = parse_once(bronze, SILVER_SCHEMA, keep=tuple(carry))
-    out = parsed.select(*[F.col(f"_payload.{c}").alias(c) for c in SILVER_COLUMNS], *carry)
+    parsed = parse_once(bronze, schema, keep=tuple(carry))
+    out = parsed.select(*[F.col(f"_payload.{c}").alias(c) for c in schema.names], *carry)
     return out.where(F.col("ID").isNotNull())
 
 
@@ -84,7 +85,7 @@ def latest_status(status_drop: DataFrame) -> DataFrame:
 
 
 def label_readings(silver: DataFrame, status: DataFrame) -> DataFrame:
-    """Left-join readings to turbine status on ``ID``; gold keeps silver's ID.
+    """Left-join readings to turbine status on ``ID``; gold keeps all of silver's columns and its ID.
 
     The integer status ID compares as a number with the double reading ID.
     Unknown turbines get a null STATUS, and two status rows for one turbine
@@ -93,7 +94,7 @@ def label_readings(silver: DataFrame, status: DataFrame) -> DataFrame:
     """
     dim = status.select(F.col("ID").alias("_status_id"), "STATUS").where(F.col("_status_id").isNotNull())
     joined = silver.join(dim, silver["ID"] == dim["_status_id"], "left")
-    return joined.select(*[joined[c] for c in SILVER_COLUMNS], dim["STATUS"])
+    return joined.select(*[silver[c] for c in silver.columns], dim["STATUS"])
 
 
 def label_readings_as_of(silver: DataFrame, status: DataFrame, arrived: str, loaded: str) -> DataFrame:

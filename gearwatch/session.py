@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 #: File streams skip files much older than the newest one; no file is this old, so late ones are read too.
@@ -88,6 +89,24 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling code made itself in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def read_saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema saved at ``path``, or None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    return T.StructType.fromJson(json.loads("".join(r["value"] for r in spark.read.text(path).collect())))
+
+
+def save_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Save a schema as JSON text for later runs."""
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
     """The persistent id Spark keeps in a streaming checkpoint's metadata file.
 

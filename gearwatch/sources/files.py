@@ -7,13 +7,12 @@ column), so it costs one small job however large the files are.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearwatch.operators.changes import VersionedTable
+from gearwatch.session import read_saved_schema, save_schema
 
 RESCUED = "_rescued"
 
@@ -71,13 +70,9 @@ def infer_drop_schema(
     ``schema_file``.  Later calls read the saved schema, even if newer files
     differ, so a restarted stream keeps its columns.
     """
-    try:
-        text = spark.read.text(schema_file).collect()
-        if text:
-            return T.StructType.fromJson(json.loads("".join(r["value"] for r in text)))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    saved = read_saved_schema(spark, schema_file)
+    if saved is not None:
+        return saved
     sample = [r["path"] for r in list_files(spark, folder, pattern).limit(sample_files).collect()]
     if not sample:
         raise FileNotFoundError(f"no files to infer a schema from in {folder}")
@@ -90,7 +85,7 @@ def infer_drop_schema(
             merged.setdefault(f.name, T.StructField(f.name, f.dataType, True))
     fields = [f for n, f in merged.items() if n != RESCUED] + [T.StructField(RESCUED, T.StringType())]
     schema = T.StructType(fields)
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(schema_file)
+    save_schema(spark, schema_file, schema)
     return schema
 
 

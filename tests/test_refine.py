@@ -160,3 +160,25 @@ def test_rescued_numbers_keep_their_digits_beside_nested_ones(spark):
     value = F.col("v")
     got = spark.createDataFrame([(text,)], "v string").select(rescued_fields(value, parse_payload(value)).alias("r")).first().r
     assert '"GRID_HZ":50.10' in got and '"FW":"2.0"' in got
+
+
+def test_more_than_one_object_is_no_payload(spark):
+    # Made up for the test: devices whose payloads ran together.
+    bad = ['{"ID":1}{"ID":2}', '{"ID":3} {"x":1}', '{"ID":4},{"ID":5}', '{"ID":6}x}']
+    good = ['{"ID":7,"N":{"a":1}}', '{"DIAG":"}{","ID":8}', ' {"ID":9,"L":[{"a":1},{"b":2}]} ']
+    bronze = _bronze(spark, bad + good)
+    assert sorted(r["ID"] for r in to_silver(bronze).collect()) == [7.0, 8.0, 9.0]
+    assert sorted(r["value"] for r in payload_rejects(bronze).collect()) == sorted(bad)
+
+
+def test_rescued_fields_keep_repeated_keys_and_exact_text(spark):
+    sent = {
+        '{"ID":1,"FW":1.20,"FW":"b"}': '{"FW":1.20,"FW":"b"}',
+        '{"ID":2,"N":{"a":1.50,"b":[2.0,{"c":3.10}]}}': '{"N":{"a":1.50,"b":[2.0,{"c":3.10}]}}',
+        '{"ID":3,"A":{"FW":7.10},"FW":8.30}': '{"A":{"FW":7.10},"FW":8.30}',
+        '{"ID":4,"AN3":"ERR","L":[1.0,[2.50]]}': '{"AN3":"ERR","L":[1.0,[2.50]]}',
+        '{"ID":5,"AN3":1.0}': None,
+    }
+    bronze = _bronze(spark, list(sent))
+    got = {r["ID"]: r["_rescued"] for r in to_silver_with_rescue(bronze).collect()}
+    assert [got[float(i)] for i in range(1, 6)] == list(sent.values())

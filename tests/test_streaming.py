@@ -67,6 +67,15 @@ def test_status_loaded_mid_stream_labels_only_later_batches_and_restart_adds_not
 
     fresh = TurbineIngest(spark, root, reset=True)
     assert fresh.generation == 1 and not fresh.gold.exists()
+    assert os.path.isdir(f"{root}/generation=1") and not os.path.exists(f"{root}/generation=0")
+
+
+def test_refresh_leaves_what_another_process_made(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="kept-")
+    TurbineIngest(spark, root)
+    monkeypatch.setattr("gearwatch.streaming.ingest._own_generations", set())
+    assert TurbineIngest(spark, root, reset=True).generation == 1
+    assert os.path.isdir(f"{root}/generation=0")
 
 
 def test_appends_feed_skips_deletes_and_updates(spark):
@@ -113,6 +122,13 @@ def test_layers_are_queryable_in_sql(spark):
     assert spark.sql("SELECT count(*) AS n FROM turbine_silver").first()["n"] == 3
     assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_silver").first()["n"] == 3
     assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_bronze").first()["n"] == 4
+    ingest.publish()
+    assert spark.sql("SELECT count(*) AS n FROM turbines_sql_test.turbine_gold").first()["n"] == 1
+    version = ingest.gold.latest_version()
+    ingest.publish()
+    assert ingest.gold.latest_version() == version
+    TurbineIngest(spark, root, database="turbines_sql_test", reset=True)
+    assert {t.name for t in spark.catalog.listTables("turbines_sql_test") if not t.isTemporary} == {"turbine_bronze", "turbine_silver"}
 
 
 def test_a_file_dated_months_back_is_still_read(spark):

@@ -14,12 +14,13 @@ from gearwatch.operators.changes import VersionedTable
 from gearwatch.operators.ranking import global_row_number
 from gearwatch.operators.refine import latest_status
 from gearwatch.plans import training
+from gearwatch.plans.ingest import records_source
 from gearwatch.plans.readings import distinct_readings, gold_batch
-from gearwatch.schemas import GOLD_SCHEMA
+from gearwatch.schemas import DAMAGED, GOLD_SCHEMA
 from gearwatch.session import new_run_dir, read_input
+from gearwatch.streaming.alerts import DamageAlerts
 from gearwatch.streaming.feeds import start_appends_feed
-
-DAMAGED = "damaged"
+from gearwatch.streaming.ingest import TurbineIngest, record_stream
 
 
 def find_production_model(spark: SparkSession, sf_dir: str) -> scoring.TreeModel | None:
@@ -84,6 +85,29 @@ def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.read()
 
 
+def damage_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turbines and days on which most readings are forecast as damaged, kept while silver streams in.
+
+    Late readings can raise, change or withdraw an alert.  Without a Production model there are none.
+    """
+    model, root = find_production_model(spark, sf_dir), new_run_dir(spark, "damage-alerts")
+    alerts = DamageAlerts(spark, f"{root}/alerts")
+    if model:
+        ingest = TurbineIngest(spark, f"{root}/ingest")
+        path, schema = records_source(spark, sf_dir)
+        try:
+            ingest.start_bronze(record_stream(spark, path, schema=schema))
+            ingest.start_silver()
+            watch = alerts.start(ingest.silver_stream(), model)
+            ingest.drain(("turbine_bronze", "turbine_silver"))
+            watch.processAllAvailable()
+        finally:
+            ingest.stop()
+            if alerts.query:
+                alerts.query.stop()
+    return alerts.read()
+
+
 def turbine_inspection_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turbines by the share of their readings forecast as damaged, beside their latest recorded status.
 

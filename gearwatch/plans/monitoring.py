@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gearwatch.functions.dates import utc_date
 from gearwatch.operators.comparison import distribution_drift
 from gearwatch.operators.refine import parse_once, to_bronze, to_silver
 from gearwatch.plans.readings import distinct_readings
@@ -16,11 +17,6 @@ ARRIVAL = "approximateArrivalTimestamp"
 LATE_SECONDS = 3600
 
 
-def utc_date(moment: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
-
-
 def turbine_daily_vibration(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and peak of every channel per turbine and UTC day, and the days until the next reported damage.
 

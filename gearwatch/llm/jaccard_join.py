@@ -190,27 +190,29 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     described = add_columns(docs.select("doc_id", "text"), make, "n_shingles long, node binary, keys array<long>, n_near int, sketch array<long>")
     rows = described.drop("text").checkpoint()
     members = rows.where("node is not null")
-    lists = members.select(F.posexplode("keys").alias("place", "key"), "node", "n_near").select("key", "node", (F.col("place") < F.col("n_near")).alias("near"))
+    # In the lists, which are by far the most rows, a hash of eight bytes stands for a node; nodes that share one just meet once more.
+    short = F.xxhash64("node").alias("short")
+    lists = members.select(F.posexplode("keys").alias("place", "key"), short, "n_near").select("key", "short", (F.col("place") < F.col("n_near")).alias("near"))
     # Equal sets are one node, so a list counts only if its smallest and largest member differ.
-    heads = lists.groupBy("key").agg(F.min(F.when(F.col("near"), F.col("node"))).alias("head"), F.min("node").alias("low"), F.max("node").alias("high"))
+    heads = lists.groupBy("key").agg(F.min(F.when(F.col("near"), F.col("short"))).alias("head"), F.min("short").alias("low"), F.max("short").alias("high"))
     meeting = lists.join(heads.where("head is not null and low <> high").select("key", "head"), "key").distinct().checkpoint()
-    sketches = members.select("node", "n_shingles", "sketch").join(meeting.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    stars = meeting.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    sized = stars.join(sketches.toDF("a", "n_shingles_a", "sketch_a"), "a").join(sketches.toDF("b", "n_shingles_b", "sketch_b"), "b")
+    sketches = members.select(short, "node", "n_shingles", "sketch").join(meeting.select("short").distinct(), "short", "left_semi").dropDuplicates(["node"]).checkpoint()
+    stars = meeting.where("short <> head").select(F.col("head").alias("short_a"), F.col("short").alias("short_b")).distinct()
+    sized = stars.join(sketches.toDF("short_a", "a", "n_shingles_a", "sketch_a"), "short_a").join(sketches.toDF("short_b", "b", "n_shingles_b", "sketch_b"), "short_b")
     links = _verified(sized.where(_alike(percent)).select("a", "b").checkpoint(), rows, docs, width, percent)
     found = connected_components(links)
     # What the first comparison left apart: lists whose members are in several components.
     known = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = meeting.select("key", "node", "near").join(known, "node")
+    open_lists = meeting.select("key", "short", "near").join(known, "short").drop("short")
     apart = open_lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    left = open_lists.join(apart, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in ["near", *known.columns]])
-    right = left.toDF("key", *[f"{c}_b" for c in ["near", *known.columns]])
+    left = open_lists.join(apart, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in open_lists.columns[1:]])
+    right = left.toDF("key", *[f"{c}_b" for c in open_lists.columns[1:]])
     possible = (F.col("component_a") != F.col("component_b")) & (~F.col("near_b") | (F.col("node_a") < F.col("node_b"))) & _alike(percent)
     met = left.where("near_a").join(right, (left["key"] == right["key"]) & possible)
     rest = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
         found = connected_components(links.union(_verified(rest, rows, docs, width, percent)))
-    named = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 

@@ -111,6 +111,36 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> bytes:
+    """A parity sketch with at least two bits for each shingle; its halves folded together are the sketch of half the size."""
+    size = max(512, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 512
+    bits = np.bincount(((shingles >> np.uint64(8)) % np.uint64(size)).astype(np.int64), minlength=size) % 2
+    return np.packbits(bits.astype(np.uint8), bitorder="little").tobytes()
+
+
+def bits_apart(one: bytes, other: bytes) -> int:
+    """In how many bits two wide sketches differ at the smaller one's size; never more than the sets do in shingles."""
+    short, long = sorted((np.frombuffer(x, dtype=np.uint8) for x in (one, other)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
+def _perhaps_linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that wide sketches don't rule out."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wide = rows.select("node", "n_shingles", "wide").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    both = pairs.join(wide.toDF("a", "size_a", "wide_a"), "a").join(wide.toDF("b", "size_b", "wide_b"), "b")
+
+    def sift(batches):
+        for batch in batches:
+            kept = [bits_apart(one, other) * (100 + percent) <= (100 - percent) * size for size, one, other in zip(
+                batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4).to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, type=pa.bool_()))
+
+    return both.select("a", "b", F.col("size_a") + F.col("size_b"), "wide_a", "wide_b").mapInArrow(sift, "a binary, b binary").checkpoint()
+
+
 def _alike(percent: int):
     """Whether sizes and sketches of the sets a and b leave a link possible."""
     apart_bits = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -135,6 +165,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, pe
 
     Only texts that are in a pair leave the scan, packed: that takes a third of the room of their shingles.
     """
+    pairs = _perhaps_linked(pairs, rows, percent)
     wanted = docs.sparkSession.sparkContext.broadcast(wanted_rows(pairs, rows))
 
     def pack(batches):
@@ -184,10 +215,10 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
             sets = [shingles.of(t.encode()) for t in texts]
             nodes = [node_of(s) for s in sets]
             keys, near = zip(*(join_keys(s, commonness, percent) for s in sets))
-            return [len(s) for s in sets], nodes, [k.view(np.int64) for k in keys], near, [parity_sketch(s) for s in sets]
+            return [len(s) for s in sets], nodes, [k.view(np.int64) for k in keys], near, [parity_sketch(s) for s in sets], [wide_sketch(s) for s in sets]
         return describe
 
-    described = add_columns(docs.select("doc_id", "text"), make, "n_shingles long, node binary, keys array<long>, n_near int, sketch array<long>")
+    described = add_columns(docs.select("doc_id", "text"), make, "n_shingles long, node binary, keys array<long>, n_near int, sketch array<long>, wide binary")
     rows = described.drop("text").checkpoint()
     members = rows.where("node is not null")
     # In the lists, which are by far the most rows, a hash of eight bytes stands for a node; nodes that share one just meet once more.

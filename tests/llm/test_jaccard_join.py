@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from gearwatch.llm.jaccard_join import BUCKETS, Shingles, join_keys, similar_documents
+from gearwatch.llm.jaccard_join import BUCKETS, Shingles, bits_apart, join_keys, similar_documents, wide_sketch
 
 
 def brute_force(rows, width, percent):
@@ -60,3 +60,15 @@ def test_template_pages_do_not_meet():
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_wide_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(2)
+    for size, other in [(0, 5), (3, 3), (300, 290), (1000, 1030), (5000, 5100), (5000, 900)]:
+        pool = rng.integers(0, 2**63, size=size + other, dtype=np.uint64)
+        one, two = pool[:size], pool[size // 10:size // 10 + other]
+        apart = len(np.setxor1d(one, two))
+        found = bits_apart(wide_sketch(one), wide_sketch(two))
+        assert found <= apart
+        # Sets of very different sizes, which can't link anyway, are compared at the smaller one's size.
+        assert found >= apart * 0.4 - 10 or other == 900

@@ -145,3 +145,33 @@ def rescued_fields(value: Column, parsed: Column, schema: T.StructType = PAYLOAD
 
     body = F.array_join(F.transform(kept, as_json), ",")
     return F.when(F.size(kept) > 0, F.concat(F.lit("{"), body, F.lit("}")))
+
+
+def only_object(value: Column) -> Column:
+    """The one JSON object that ``value`` holds, alone or as an array's only element, or null."""
+    elements = lambda text: F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    strict = ~value.rlike(BARE_WORD) | F.try_parse_json(value).isNotNull()
+    whole = strict & value.rlike(r"[}\]]\s*$") & (F.size(elements(F.concat(F.lit("["), value, F.lit("]")))) == 1)
+    listed = elements(F.when(value.rlike(r"^\s*\[\s*\{"), value))
+    return F.when(whole, F.when(value.rlike(r"^\s*\{"), value).when(F.size(listed) == 1, F.get(listed, F.lit(0))))
+
+
+def any_case_fields(obj: Column, names: list[str]) -> Column:
+    """Entries of a JSON object whose keys are among the upper-case ``names`` in any spelling.
+
+    Keys come out in upper case and in the order in which they count: exact
+    spellings after all others, so that the last one of a name is the one to read.
+    """
+    entries = F.map_entries(F.from_json(obj, "map<string,variant>"))
+    known = F.filter(entries, lambda e: F.upper(e["key"]).isin(names))
+    exact = lambda e: e["key"] == F.upper(e["key"])
+    ordered = F.concat(F.filter(known, lambda e: ~exact(e)), F.filter(known, exact))
+    return F.transform(ordered, lambda e: F.struct(F.upper(e["key"]).alias("name"), F.to_json(e["value"]).alias("json")))
+
+
+def fields_to_json(fields: Column) -> Column:
+    """The entries of ``any_case_fields`` as a JSON object, text in the letter case that the parser expects."""
+    text = lambda json: F.when(~json.startswith('"'), json).when(
+        json.contains("\\"), F.lit("null")).when(F.upper(json) == F.lit('"NAN"'), F.lit('"NaN"')).otherwise(F.upper(json))
+    pairs = F.transform(fields, lambda f: F.concat(F.lit('"'), f["name"], F.lit('":'), text(f["json"])))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))

@@ -51,3 +51,22 @@ def running_totals(df: DataFrame, key: str, order: str, sums: list[str]) -> Data
     within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     found = ranged.select("*", *[F.sum(c).over(within).alias(f"{c}_upto") for c in sums]).join(before, [key, "_range"])
     return found.select(*df.columns, *[(F.col(f"{c}_upto") + F.col(f"_{c}")).alias(f"{c}_upto") for c in sums])
+
+
+def group_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group the number of values ``n`` and their ``median``: the least that at least half of them don't exceed.
+
+    Approximate percentiles mark a narrow range around the middle.  Exact
+    counts tell whether the median lies below, in or above it, and only the
+    values there are sorted, so a group of any size is fine.  ``df`` is read
+    three times and must hold no null or NaN values.
+    """
+    middle = df.groupBy(*keys).agg(F.percentile_approx(value, [0.499, 0.501], 5000).alias("_range"), F.count(F.lit(1)).alias("n"))
+    part = F.when(F.col(value) < F.col("_range")[0], 0).when(F.col(value) <= F.col("_range")[1], 1).otherwise(2)
+    dealt = df.select(*keys, value).join(middle, keys).select(*keys, value, "n", part.alias("_part"))
+    sizes = dealt.groupBy(*keys, "n", "_part").agg(F.count(F.lit(1)).alias("_size"))
+    upto = sizes.withColumn("_upto", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part")))
+    holding = upto.where("2 * _upto >= n and 2 * (_upto - _size) < n").select(*keys, "_part", (F.col("_upto") - F.col("_size")).alias("_before"))
+    inside = dealt.join(holding, [*keys, "_part"]).groupBy(*keys, "n", "_before", value).agg(F.count(F.lit(1)).alias("_size"))
+    ranked = inside.withColumn("_upto", F.col("_before") + F.sum("_size").over(Window.partitionBy(*keys).orderBy(value)))
+    return ranked.where("2 * _upto >= n").groupBy(*keys, "n").agg(F.min(value).alias("median"))

@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearwatch.functions.payload import key_to_double, parse_payload, payload_text, rescued_fields, strict_numbers
-from gearwatch.schemas import GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from gearwatch.functions.payload import (
+    any_case_fields,
+    fields_to_json,
+    key_to_double,
+    only_object,
+    parse_payload,
+    payload_text,
+    rescued_fields,
+    strict_numbers,
+)
+from gearwatch.schemas import CHANNELS, GOLD_COLUMNS, PAYLOAD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 
 def to_bronze(records: DataFrame, key_col: str = "partitionKey", data_col: str = "data", carry=()) -> DataFrame:
@@ -60,6 +69,29 @@ def payload_rejects(bronze: DataFrame) -> DataFrame:
     return parsed.where(F.col("_payload.ID").isNull()).select("key", "value")
 
 
+def repair_rejects(rejects: DataFrame) -> DataFrame:
+    """Rejected bronze rows with silver's columns as far as they can be read, ``id_source`` and ``repaired``.
+
+    The payload may be an array of one object, and its keys and text may be
+    in any letter case.  The turbine is the payload's ID, as a number or as
+    text, else the record's own key (``id_source`` 'payload' or 'key').  A
+    row is repaired if it has a turbine and at least one channel value.
+    """
+    once = lambda df, name, value: df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    fields = once(rejects, "_fields", any_case_fields(only_object(F.col("value")), SILVER_COLUMNS))
+    texts = once(fields, "_json", fields_to_json(F.col("_fields")))
+    read = once(texts, "_read", strict_numbers(F.col("_json"), parse_payload(F.col("_json"), SILVER_SCHEMA), SILVER_SCHEMA))
+    ids = F.filter("_fields", lambda f: f["name"] == "ID")
+    sent = F.get(ids, F.size(ids) - 1)["json"]
+    own = F.when(sent.startswith('"'), key_to_double(F.from_json(F.concat(F.lit("["), sent, F.lit("]")), "array<string>")[0])).otherwise(F.col("_read.ID"))
+    columns = {c: F.col(f"_read.{c}") for c in SILVER_COLUMNS} | {"ID": F.coalesce(own, "key")}
+    measured = F.greatest(*[F.coalesce(~F.isnan(f"_read.{c}") & F.col(f"_read.{c}").isNotNull(), F.lit(False)) for c in CHANNELS])
+    return read.select(
+        "key", "value", *[v.alias(c) for c, v in columns.items()],
+        F.when(own.isNotNull(), "payload").otherwise("key").alias("id_source"),
+        (F.col("_read").isNotNull() & columns["ID"].isNotNull() & measured).alias("repaired"))
+
+
 def to_silver_with_rescue(bronze: DataFrame) -> DataFrame:
     """Silver rows plus ``_rescued``: JSON of every payload field that did not fit."""
     parsed = parse_once(bronze)

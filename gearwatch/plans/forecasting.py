@@ -18,7 +18,7 @@ from gearwatch.plans.ingest import records_source
 from gearwatch.plans.readings import distinct_readings, gold_batch
 from gearwatch.schemas import DAMAGED, GOLD_SCHEMA
 from gearwatch.session import new_run_dir, read_input
-from gearwatch.streaming.alerts import DamageAlerts
+from gearwatch.streaming.alerts import COUNTS, DamageAlerts, damage_counts, warning_outcomes
 from gearwatch.streaming.feeds import start_appends_feed
 from gearwatch.streaming.ingest import TurbineIngest, record_stream
 
@@ -108,6 +108,16 @@ def damage_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.read()
 
 
+def damage_warning_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which reported damage the alerts announced, how many days ahead, and which alerts nobody confirmed.
+
+    Without a Production model no day is watched, so every report is 'missed'.
+    """
+    model = find_production_model(spark, sf_dir)
+    counts = damage_counts(distinct_readings(spark, sf_dir), model) if model else spark.createDataFrame([], COUNTS)
+    return warning_outcomes(counts, read_input(spark, sf_dir, "damage_reports").select(F.col("ID").cast("double").alias("ID"), "reported_at"))
+
+
 def turbine_inspection_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turbines by the share of their readings forecast as damaged, beside their latest recorded status.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.functions.dates import utc_date
 from gearwatch.operators.comparison import distribution_drift
+from gearwatch.operators.ranking import group_medians, running_totals
 from gearwatch.operators.refine import parse_once, to_bronze, to_silver
 from gearwatch.plans.readings import distinct_readings
 from gearwatch.schemas import CHANNELS, SILVER_SCHEMA
@@ -105,3 +106,27 @@ def turbine_outages(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each channel's field readings have moved from the training data, from 0 (not at all) to 1."""
     return distribution_drift(distinct_readings(spark, folder), read_input(spark, folder, "turbine_ml_drop"))
+
+
+def vibration_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much stronger each turbine vibrates than the fleet does at the same rotor speed, per channel.
+
+    A value's excess is its size over the fleet's median size in the same
+    channel and whole-number speed band.  Turbines are ranked by their median
+    excess; it takes no labels and no model, so it also shows damage that the
+    classifier never learned.
+    """
+    ensure_checkpoint_dir(spark)
+    readings = distinct_readings(spark, folder).where("SPEED is not null and not isnan(SPEED)")
+    # Doubles from 2**53 on are whole and may not fit a long.
+    band = F.when(F.abs("SPEED") < 2.0**53, F.floor("SPEED").cast("double")).otherwise(F.col("SPEED"))
+    values = readings.select("ID", band.alias("band"), *CHANNELS).unpivot(["ID", "band"], CHANNELS, "channel", "value")
+    strengths = values.where("value is not null and not isnan(value)").select("ID", "band", "channel", F.abs("value").alias("strength")).checkpoint()
+    usual = group_medians(strengths, ["channel", "band"], "strength").where("median > 0").drop("n")
+    excesses = strengths.join(usual, ["channel", "band"]).select("ID", "channel", (F.col("strength") / F.col("median")).alias("excess")).checkpoint()
+    turbines = group_medians(excesses, ["ID", "channel"], "excess").select(
+        "ID", "channel", F.col("n").alias("channel_values"), F.col("median").alias("excess")).checkpoint()
+    places = turbines.groupBy("channel", (-F.col("excess")).alias("below")).agg(F.count(F.lit(1)).alias("n"))
+    ranks = running_totals(places, "channel", "below", ["n"]).select(
+        "channel", (-F.col("below")).alias("excess"), (F.col("n_upto") - F.col("n") + 1).alias("outlier_rank"))
+    return turbines.join(ranks, ["channel", "excess"]).select("ID", "channel", "channel_values", "excess", "outlier_rank")

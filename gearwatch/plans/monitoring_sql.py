@@ -61,3 +61,13 @@ SELECT '{c}' AS channel, max(f) AS field_values, max(t) AS training_values, max(
 FROM (SELECT sum(side) OVER () AS f, sum(1 - side) OVER () AS t, sum(side) OVER upto AS f_upto, sum(1 - side) OVER upto AS t_upto
       FROM (SELECT {c} AS v, 1 AS side FROM {_FIELD} UNION ALL SELECT {c}, 0 FROM turbine_ml_drop) WHERE NOT isnan(v)
       WINDOW upto AS (ORDER BY v))""" for c in CHANNELS)
+
+_STRENGTHS = " UNION ALL ".join(
+    f"SELECT ID, floor(SPEED) AS band, '{c}' AS channel, abs({c}) AS strength FROM {_FIELD} WHERE NOT isnan(SPEED) AND NOT isnan({c})" for c in CHANNELS)
+VIBRATION_OUTLIERS_SQL = f"""
+WITH strengths AS ({_STRENGTHS}),
+usual AS (SELECT channel, band, quantile_disc(strength, 0.5) AS median FROM strengths GROUP BY ALL),
+turbines AS (SELECT ID, channel, count(*) AS channel_values, quantile_disc(strength / median, 0.5) AS excess
+             FROM strengths JOIN usual USING (channel, band) WHERE median > 0 GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY channel ORDER BY excess DESC) AS outlier_rank FROM turbines
+"""

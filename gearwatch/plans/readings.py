@@ -16,13 +16,14 @@ from gearwatch.operators.refine import (
     gold_from_records,
     latest_status,
     payload_rejects,
+    repair_rejects,
     status_rows,
     to_bronze,
     to_silver,
     to_silver_with_rescue,
 )
 from gearwatch.schemas import CHANNELS, SILVER_COLUMNS
-from gearwatch.session import new_run_dir, read_input, spread_small_input
+from gearwatch.session import ensure_checkpoint_dir, new_run_dir, read_input, spread_small_input
 
 
 def bronze_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,6 +69,20 @@ def payload_rejects_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payload_rejects(bronze_batch(spark, sf_dir))
 
 
+def sort_rejects(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readings recovered from rejected records, and the quarantine table of those beyond repair."""
+    ensure_checkpoint_dir(spark)
+    judged = repair_rejects(payload_rejects(bronze_batch(spark, sf_dir))).checkpoint()
+    quarantine = new_run_dir(spark, "quarantine")
+    judged.where("not repaired").select("key", "value").write.parquet(quarantine)
+    return judged.where("repaired").select(*SILVER_COLUMNS, "id_source"), spark.read.parquet(quarantine)
+
+
+def recover_rejected_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings in payloads that silver drops for a missing, quoted or misspelt turbine ID; the rest is quarantined."""
+    return sort_rejects(spark, sf_dir)[0]
+
+
 def rescue_payload_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver rows with every payload field that did not fit kept as JSON."""
     return to_silver_with_rescue(bronze_batch(spark, sf_dir))

@@ -44,6 +44,24 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("ID", "day").agg(F.sum("scored_readings").alias("scored_readings"), F.sum("damaged_readings").alias("damaged_readings"))
 
 
+def warning_outcomes(counts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Hold the alerts against the crews' first damage report (``ID, reported_at``) of each turbine.
+
+    ``counts`` are those of ``damage_counts``.  Only days before the report can warn;
+    without a report all days count.  Days in 1970 come from a reset clock and are left
+    out.  A turbine with a report is 'warned' or 'missed', any other 'unconfirmed' or 'quiet'.
+    """
+    first = reports.where(~F.isnan("ID")).groupBy((F.col("ID") + F.lit(0.0)).alias("ID")).agg(F.min(utc_date(F.col("reported_at"))).alias("reported"))
+    days = _summed(counts).where(F.year("day") != 1970).join(first, "ID", "full")
+    early = F.col("day").isNotNull() & (F.col("reported").isNull() | (F.col("day") < F.col("reported")))
+    alert = early & (2 * F.col("damaged_readings") > F.col("scored_readings"))
+    turbines = days.groupBy("ID", "reported").agg(
+        F.count_if(early).alias("watched_days"), F.count_if(alert).alias("alert_days"), F.min(F.when(alert, F.col("day"))).alias("first_alert"))
+    warned = F.col("alert_days") > 0
+    outcome = F.when(F.col("reported").isNotNull(), F.when(warned, "warned").otherwise("missed")).when(warned, "unconfirmed").otherwise("quiet")
+    return turbines.select("*", F.datediff("reported", "first_alert").alias("lead_days"), outcome.alias("outcome"))
+
+
 @dataclass
 class DamageAlerts:
     """The alerts table of one stream of readings, below ``root``."""

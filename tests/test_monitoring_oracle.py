@@ -9,6 +9,7 @@ CASES = [
     (monitoring.duplicate_deliveries, monitoring_sql.DUPLICATE_DELIVERIES_SQL),
     (monitoring.turbine_outages, monitoring_sql.TURBINE_OUTAGES_SQL),
     (monitoring.sensor_drift, monitoring_sql.SENSOR_DRIFT_SQL),
+    (monitoring.vibration_outliers, monitoring_sql.VIBRATION_OUTLIERS_SQL),
     (readings.gold_training_drop, monitoring_sql.GOLD_TRAINING_DROP_SQL),
 ]
 

@@ -1,10 +1,11 @@
 """Class-based bigram language model and the log probability of every text.
 
-Word counts cover the whole training part.  The most frequent words are put
-into classes by exchange: each word moves to the class where it raises the
-likelihood of the class bigrams most, until few words move.  All other words
-belong to classes by length and last character, so any word has a class
-without a look-up.  A word's probability is that of its class after the
+Word counts cover the whole training part.  Words get their classes by
+exchange: each moves to the class where it raises the likelihood of the class
+bigrams most.  The most frequent words do so one after another, until few of
+them move; all others whose counts every task knows then do so side by side, in
+Spark, by the classes of their neighbours.  Rare words belong to classes by
+length and last character, so any word has a class without a look-up.  A word's probability is that of its class after the
 previous word's class, times that of the word within its class, both smoothed.
 """
 
@@ -22,11 +23,14 @@ from gearwatch.llm.jaccard_join import LOWER
 from gearwatch.llm.labelled import held_out
 from gearwatch.session import ensure_checkpoint_dir, read_input
 
-#: Words that are clustered, and the classes they form.
+#: Words that are clustered one after another, and the classes they form.
 CLUSTERED = 1024
 CLASSES = 48
-#: Frequent words whose counts go to every task; the counts of others are joined.
-FREQUENT = 50_000
+#: Most words whose classes and counts go to every task; the counts of others are joined.
+FREQUENT = 100_000
+#: How often these words, beyond the first, look for a better class.
+SWEEPS = 2
+SWEEP_TASKS = 32
 SHAPES = 32
 #: Marks the end of a text; no word holds a blank.
 END = b" "
@@ -64,11 +68,42 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_partial_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, at most ``most``; words of about one count come together or not at all."""
+    level = F.floor(F.log2("n") * 64)
+    floor, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        floor = row["level"]
+    found = counts.where(level >= floor).collect() if floor is not None else []
+    return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda w: (-w[1], w[0]))
+
+
+def _gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def class_gains(table: np.ndarray, right: np.ndarray, left: np.ndarray, own: float) -> np.ndarray:
+    """What each class adds to the likelihood by taking in a word.
+
+    ``table`` has the class bigrams without the word, ``right`` and ``left``
+    how often each class follows and precedes it, ``own`` how often it follows itself.
+    """
+    change = lambda counts, more: _gain(counts + more) - _gain(counts)
+    after, before, diagonal = np.flatnonzero(right), np.flatnonzero(left), np.diagonal(table)
+    score = change(table[:, after], right[after]).sum(axis=1) + change(table[before], left[before, None]).sum(axis=0)
+    # The diagonal gains all of the word's own pairs at once.
+    score += change(diagonal, right + left + own) - change(diagonal, right) - change(diagonal, left)
+    # Whatever its class, the word adds its own pairs to the totals of its neighbours' classes.
+    return score - change(table.sum(axis=1) + left, right.sum() + own) - change(table.sum(axis=0) + right, left.sum() + own)
+
+
 def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.ndarray:
     """Class of each word from the matrix of word bigram counts."""
     size = len(pairs)
     of = np.arange(size) % classes
-    gain = lambda x: x * np.log(np.maximum(x, 1))
     member = np.eye(classes)[of]
     table = member.T @ pairs @ member
     for _ in range(sweeps if size > 1 else 0):
@@ -82,12 +117,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6
             table[old] -= right
             table[:, old] -= left
             table[old, old] -= own
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
-            with_word = gain(table + right) - gain(table) + (gain(table + left[:, None]) - gain(table)).T
-            diagonal = np.diagonal(table)
-            score = with_word.sum(axis=1) - np.diagonal(with_word) + gain(diagonal + right + left + own) - gain(diagonal)
-            score -= gain(rows + right.sum() + own) - gain(rows) + gain(columns + left.sum() + own) - gain(columns)
-            new = int(np.argmax(score))
+            new = int(np.argmax(class_gains(table, right, left, own)))
             table[new] += right
             table[:, new] += left
             table[new, new] += own
@@ -105,40 +135,100 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6
     return of
 
 
-def _bigrams(texts: DataFrame, codes: dict[bytes, int], other, size: int) -> np.ndarray:
-    """Counts of neighbouring codes as a ``size`` by ``size`` matrix; ``other`` codes the rest, -1 leaves them out."""
+def _pair_counts(texts: DataFrame, codes: dict[bytes, int], other, cells, size: int) -> DataFrame:
+    """How often each of ``size`` cells occurs: ``cells`` maps the codes of neighbouring words to cell numbers.
+
+    ``other`` codes the words outside ``codes``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def count(batches):
-        known, total = shared.value, np.zeros(size * size, dtype=np.int64)
+        known, total = shared.value, np.zeros(size, dtype=np.int32)
         for batch in batches:
             for text in batch.column(0):
                 tokens = [END, *tokens_of(text.as_py() or "")]
                 ids = np.array([known[t] if t in known else other(t) for t in tokens], dtype=np.int64)
-                keep = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                np.add.at(total, (ids[:-1] * size + ids[1:])[keep], 1)
+                np.add.at(total, cells(ids[:-1], ids[1:]), 1)
         found = np.flatnonzero(total)
         for rows in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows])], names=["pair", "n"])
-    summed = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows].astype(np.int64))], names=["cell", "n"])
+    return texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def _bigrams(texts: DataFrame, codes: dict[bytes, int], other, size: int) -> np.ndarray:
+    """Counts of neighbouring codes as a ``size`` by ``size`` matrix; ``other`` codes the rest, -1 leaves them out."""
+    summed = _pair_counts(texts, codes, other, lambda a, b: (a * size + b)[(a >= 0) & (b >= 0)], size * size).toPandas()
     matrix = np.zeros(size * size)
-    matrix[summed["pair"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy()
+    matrix[summed["cell"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy()
     return matrix.reshape(size, size)
 
 
+def _sweep(texts: DataFrame, codes: dict[bytes, int], of: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Classes after each word beyond the first ``CLUSTERED`` has moved to its best one, all by the same ``table``.
+
+    ``of`` has the classes so far, -1 for none.
+    """
+    width = 2 * CLASSES
+
+    def cells(a, b):
+        follows, precedes = (a >= CLUSTERED) & (of[b] >= 0) & (b >= 0), (b >= CLUSTERED) & (of[a] >= 0) & (a >= 0)
+        return np.concatenate([(a * width + of[b])[follows], (b * width + CLASSES + of[a])[precedes]])
+
+    def choose(batches):
+        for batch in batches:
+            words, best = batch.column(0).to_numpy(), []
+            for word, cells, counts in zip(words, batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                near = np.zeros(width)
+                near[cells] = counts
+                right, left, rest, old = near[:CLASSES], near[CLASSES:], table, of[word]
+                if old >= 0:
+                    rest = table.copy()
+                    rest[old] -= right
+                    rest[:, old] -= left
+                    rest = np.maximum(rest, 0)
+                best.append(int(np.argmax(class_gains(rest, right, left, 0))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int64())], names=["word", "class"])
+
+    counted = _pair_counts(texts, codes, lambda _: -1, cells, len(of) * width).withColumn("word", F.floor(F.col("cell") / width))
+    # Few bytes but much arithmetic: a set number of partitions keeps them from being merged into one task.
+    near = counted.repartition(SWEEP_TASKS, "word").groupBy("word").agg(
+        F.collect_list(F.struct((F.col("cell") % width).alias("cell"), "n")).alias("near"))
+    moved = near.select("word", "near.cell", "near.n").mapInArrow(choose, "word long, class long").toPandas()
+    of = of.copy()
+    of[moved["word"].to_numpy(dtype=np.int64)] = moved["class"].to_numpy()
+    return of
+
+
+def learn_classes(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
+    """Classes of words given by falling frequency; a word that never stands beside a classed one has none."""
+    codes = {w: i for i, w in enumerate(words)}
+    first = {w: i for w, i in codes.items() if i < CLUSTERED}
+    pairs = _bigrams(texts, first, lambda _: -1, max(1, len(first)))
+    of = np.full(len(words), -1)
+    of[:CLUSTERED] = exchange_clusters(pairs)[:len(words)]
+    classed = lambda: {w: int(of[i]) for w, i in codes.items() if of[i] >= 0}
+    if len(words) > CLUSTERED:
+        member = np.eye(CLASSES)[of[:CLUSTERED]]
+        table = member.T @ pairs @ member
+        for sweep in range(SWEEPS):
+            if sweep:
+                table = _bigrams(texts, classed(), lambda _: -1, CLASSES)
+            of = _sweep(texts, codes, of, table)
+    return classed()
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Add token counts, base and model scores to ``docs`` (with ``text``), learning from ``training``.
+    """Replace the ``text`` of ``docs`` by token counts, base and model scores, learning from ``training``.
 
+    Columns named like the results are replaced.
     An empty text is its end mark alone.  Without training texts every word is unknown.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = word_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    clustered = {w: i for i, (w, _) in enumerate(top[:CLUSTERED])}
-    of = exchange_clusters(_bigrams(training, clustered, lambda _: -1, max(1, len(clustered))))
-    class_of = {w: int(of[i]) for w, i in clustered.items()}
+    top = frequent_words(counts)
+    class_of = learn_classes(training, [w for w, _ in top])
     size = CLASSES + SHAPES
     bigrams = _bigrams(training, class_of, lambda w: CLASSES + shape_class(w), size)
     # Class sizes in tokens and in distinct words, over the whole vocabulary.
@@ -189,12 +279,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             return list(zip(*rows))
         return read
 
-    fields = "n_tokens long, frequent long, base double, model double, rare array<struct<word:binary,n:long>>"
+    fields = "n_tokens long, _frequent long, _plain double, _classes double, _rare array<struct<word:binary,n:long>>"
     # Texts are told apart by content, so copies are scored once and repeated ids do no harm.
     key = F.struct(F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(7), "text").alias("h2"))
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_key", key)
     read = add_columns(keyed, make, fields).drop("text").checkpoint()
-    rare = read.dropDuplicates(["_key"]).select("_key", F.inline("rare"))
+    rare = read.dropDuplicates(["_key"]).select("_key", F.inline("_rare"))
     shape_of = F.least(F.lit(3), F.floor(F.length("word") / 5)) * 8 + F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % 8 + CLASSES
     at = lambda values: F.element_at(F.lit([float(v) for v in values]), (shape_of + 1).cast("int"))
     found = rare.join(counts.withColumnRenamed("n", "count"), "word", "left")
@@ -205,8 +295,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.sum(F.col("n") * word_score).alias("_model"))
     joined = read.join(sums, "_key", "left")
     part = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return joined.select(*[c for c in docs.columns if c != "text"], "n_tokens", part("frequent", "_known").alias("n_known"),
-                         F.lit(int(total)).alias("train_tokens"), part("base", "_base").alias("base_score"), part("model", "_model").alias("score"))
+    results = {"n_tokens": F.col("n_tokens"), "n_known": part("_frequent", "_known"), "train_tokens": F.lit(int(total)).cast("long"),
+               "base_score": part("_plain", "_base"), "score": part("_classes", "_model")}
+    return joined.select(*[c for c in docs.columns if c not in results and c != "text"], *[v.alias(name) for name, v in results.items()])
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,8 @@ def test_odd_rows_have_defined_results(spark, odd):
     masked = secrets.mask_secrets(odd)
     assert masked.columns == odd.columns and sorted(map(str, masked.toPandas().text)) == sorted(map(str, odd.toPandas().text))
     scored = class_lm.score_documents(odd, odd).collect()
-    assert len(scored) == 18 and all(math.isfinite(r.score) and r.n_known == r.n_tokens for r in scored)
+    assert len(scored) == 18 and all(math.isfinite(r.score) and r.score < 0 and r.n_known == r.n_tokens for r in scored)
+    assert list(scored[0].asDict()) == ["doc_id", "kept", "n_tokens", "n_known", "train_tokens", "base_score", "score"] and len(scored[0]) == 7
     assert packing.pack_documents(odd).where("piece = 0").count() == 18
     for empty in (fertility.judge_documents(odd.limit(0)), class_lm.score_documents(odd.limit(0), odd.limit(0)), packing.pack_documents(odd.limit(0))):
         assert empty.count() == 0
@@ -139,3 +140,34 @@ def test_held_out_accuracy(spark, sf_mid, scores, label):
 def test_class_model_beats_word_frequencies(spark, sf_mid):
     sums = class_lm.language_scores(spark, sf_mid).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
+
+
+def test_most_tokens_have_exchanged_classes(spark, sf_mid):
+    texts = spark.read.parquet(f"{sf_mid}/documents.parquet").select("text")
+    counts = class_lm.word_counts(texts).checkpoint()
+    top = class_lm.frequent_words(counts)
+    known = class_lm.learn_classes(texts, [w for w, _ in top])
+    assert sum(n for w, n in top if w in known) > 0.8 * counts.agg(F.sum("n")).first()[0]
+
+
+def test_frequent_words_are_the_most_frequent(spark):
+    counts = spark.createDataFrame([(bytes([97 + i]), n) for i, n in enumerate([9, 1, 5, 5, 1, 7, 1])], "word binary, n long")
+    assert class_lm.frequent_words(counts, 7) == [(b"a", 9), (b"f", 7), (b"c", 5), (b"d", 5), (b"b", 1), (b"e", 1), (b"g", 1)]
+    assert class_lm.frequent_words(counts, 6) == [(b"a", 9), (b"f", 7), (b"c", 5), (b"d", 5)]
+
+
+def test_class_gains_equal_the_change_in_likelihood():
+    rng = np.random.default_rng(5)
+    table, right, left, own = rng.integers(0, 9, (6, 6)).astype(float), rng.integers(0, 4, 6).astype(float), rng.integers(0, 4, 6).astype(float), 2.0
+    gain = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+    likelihood = lambda t: gain(t) - gain(t.sum(axis=0)) - gain(t.sum(axis=1))
+    changes = []
+    for k in range(6):
+        joined = table.copy()
+        joined[k] += right
+        joined[:, k] += left
+        joined[k, k] += own
+        # Pairs with other classes that the word takes part in count for every class alike.
+        changes.append(likelihood(joined))
+    differences = np.array(changes) - class_lm.class_gains(table, right, left, own)
+    assert np.allclose(differences, differences[0])

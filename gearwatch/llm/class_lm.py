@@ -12,6 +12,7 @@ previous word's class, times that of the word within its class, both smoothed.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ SHAPES = 32
 END = b" "
 DISCOUNT = 0.75
 HELD_WORDS = 400_000
+HELD_TOKENS = 100_000
 
 
 def shape_class(word: bytes) -> int:
@@ -138,17 +140,25 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6
 def _pair_counts(texts: DataFrame, codes: dict[bytes, int], other, cells, size: int) -> DataFrame:
     """How often each of ``size`` cells occurs: ``cells`` maps the codes of neighbouring words to cell numbers.
 
-    ``other`` codes the words outside ``codes``.
+    ``other`` codes the words outside ``codes``; without it they are -1.
     """
     shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def count(batches):
         known, total = shared.value, np.zeros(size, dtype=np.int32)
+        code = (lambda t: known[t] if t in known else other(t)) if other else None
+        look_up = lambda tokens: map(code, tokens) if code else map(known.get, tokens, repeat(-1))
+        # One text's end mark is also what the next one starts after, so texts can follow each other.
+        ids = list(look_up([END]))
         for batch in batches:
             for text in batch.column(0):
-                tokens = [END, *tokens_of(text.as_py() or "")]
-                ids = np.array([known[t] if t in known else other(t) for t in tokens], dtype=np.int64)
-                np.add.at(total, cells(ids[:-1], ids[1:]), 1)
+                ids.extend(look_up(tokens_of(text.as_py() or "")))
+                if len(ids) > HELD_TOKENS:
+                    run = np.array(ids, dtype=np.int64)
+                    np.add.at(total, cells(run[:-1], run[1:]), 1)
+                    del ids[:-1]
+        run = np.array(ids, dtype=np.int64)
+        np.add.at(total, cells(run[:-1], run[1:]), 1)
         found = np.flatnonzero(total)
         for rows in np.array_split(found, len(found) // 100_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows].astype(np.int64))], names=["cell", "n"])
@@ -189,7 +199,7 @@ def _sweep(texts: DataFrame, codes: dict[bytes, int], of: np.ndarray, table: np.
                 best.append(int(np.argmax(class_gains(rest, right, left, 0))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int64())], names=["word", "class"])
 
-    counted = _pair_counts(texts, codes, lambda _: -1, cells, len(of) * width).withColumn("word", F.floor(F.col("cell") / width))
+    counted = _pair_counts(texts, codes, None, cells, len(of) * width).withColumn("word", F.floor(F.col("cell") / width))
     # Few bytes but much arithmetic: a set number of partitions keeps them from being merged into one task.
     near = counted.repartition(SWEEP_TASKS, "word").groupBy("word").agg(
         F.collect_list(F.struct((F.col("cell") % width).alias("cell"), "n")).alias("near"))
@@ -203,7 +213,7 @@ def learn_classes(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
     """Classes of words given by falling frequency; a word that never stands beside a classed one has none."""
     codes = {w: i for i, w in enumerate(words)}
     first = {w: i for w, i in codes.items() if i < CLUSTERED}
-    pairs = _bigrams(texts, first, lambda _: -1, max(1, len(first)))
+    pairs = _bigrams(texts, first, None, max(1, len(first)))
     of = np.full(len(words), -1)
     of[:CLUSTERED] = exchange_clusters(pairs)[:len(words)]
     classed = lambda: {w: int(of[i]) for w, i in codes.items() if of[i] >= 0}
@@ -212,7 +222,7 @@ def learn_classes(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
         table = member.T @ pairs @ member
         for sweep in range(SWEEPS):
             if sweep:
-                table = _bigrams(texts, classed(), lambda _: -1, CLASSES)
+                table = _bigrams(texts, classed(), None, CLASSES)
             of = _sweep(texts, codes, of, table)
     return classed()
 

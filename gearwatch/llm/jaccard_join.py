@@ -28,9 +28,8 @@ from gearwatch.llm.batches import CACHED_WORDS, add_columns
 from gearwatch.llm.components import connected_components
 from gearwatch.session import ensure_checkpoint_dir, read_input
 
-#: Shingles are counted in this many buckets, over this share of the texts.  Both decide only how long the lists get.
+#: Shingles are counted in this many buckets, which decides only how long the lists get.
 BUCKETS = 1 << 18
-COUNTED_SHARE = 0.1
 SKETCH_WORDS = 8
 WANTED_BITS = 1 << 25
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -97,11 +96,19 @@ def join_keys(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tup
 
 def shingle_commonness(docs: DataFrame, width: int) -> np.ndarray:
     """For each bucket of shingles, a number from 0 to 255 that grows with how many texts have them."""
-    buckets = add_columns(docs.select("text").sample(COUNTED_SHARE, seed=1), lambda: lambda t, s=Shingles(width): [
-        [(s.of(x.encode()) % np.uint64(BUCKETS)).astype(np.int32) for x in t]], "buckets array<int>")
-    counts = buckets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
+    def count(batches):
+        # Each task adds up its own texts, so at most one row per bucket and task is shuffled.
+        shingles, totals = Shingles(width), np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            found = [shingles.of(t.encode()) % np.uint64(BUCKETS) for t in batch.column(0).to_pylist() if t]
+            if found:
+                totals += np.bincount(np.concatenate(found).astype(np.int64), minlength=BUCKETS)
+        some = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(totals[some])], names=["bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     commonness = np.zeros(BUCKETS, dtype=np.uint8)
-    commonness[counts["bucket"].to_numpy()] = np.minimum(255, 4 * np.log2(counts["count"].to_numpy()))
+    commonness[counts["bucket"].to_numpy()] = np.minimum(255, 4 * np.log2(counts["n"].to_numpy()))
     return commonness
 
 

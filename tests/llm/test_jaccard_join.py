@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from gearwatch.llm.jaccard_join import BUCKETS, Shingles, bits_apart, join_keys, similar_documents, wide_sketch
+from gearwatch.llm.jaccard_join import BUCKETS, Shingles, bits_apart, join_keys, shingle_commonness, similar_documents, wide_sketch
 
 
 def brute_force(rows, width, percent):
@@ -72,3 +72,10 @@ def test_wide_sketches_never_overstate_a_difference():
         assert found <= apart
         # Sets of very different sizes, which can't link anyway, are compared at the smaller one's size.
         assert found >= apart * 0.4 - 10 or other == 900
+
+
+def test_commonness_counts_every_text(spark):
+    texts = spark.createDataFrame([("a b c",)] * 8 + [("d e f",), (None,)], "text string")
+    commonness = shingle_commonness(texts.repartition(3), 3)
+    place = lambda text: int(Shingles(3).of(text)[0] % np.uint64(BUCKETS))
+    assert commonness[place(b"a b c")] == 12 and commonness.sum() == 12

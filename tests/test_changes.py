@@ -184,3 +184,10 @@ def test_commit_log_blocks_and_summaries(spark, monkeypatch):
 
     names = sorted(n for n in os.listdir(f"{t.path}/_version_blocks") if not n.startswith("."))
     assert names == ["00000000.json", "00000001.json", "00000002.json"]
+
+
+def test_append_of_counted_rows_does_not_count_them_again(spark, monkeypatch):
+    t = _table(spark)
+    monkeypatch.setattr(t, "_count_ops", lambda path: pytest.fail("the rows were counted again"))
+    t.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), row_count=2)
+    assert t.commits()[-1].rows_added == 2 and t.read().count() == 2

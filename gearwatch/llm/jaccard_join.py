@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.llm.batches import CACHED_WORDS, add_columns
@@ -86,7 +86,9 @@ def join_keys(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tup
     near = 0
     if 0 < size <= light + 1:
         total = mix(shingles).sum(dtype=np.uint64)
-        subsets = np.unique(mix(np.append(total - mix(shingles), total)))
+        # Without its only shingle a set is empty, and sharing nothing is no link.
+        smaller = total - mix(shingles) if size > 1 else ordered
+        subsets = np.unique(mix(np.append(smaller, total)))
     if size > light:
         common = commonness[(shingles % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
         ordered = np.sort(common << np.uint64(56) | shingles >> np.uint64(8))[:size * (100 - percent) // 100 + 1]
@@ -133,6 +135,21 @@ def bits_apart(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
+def lists_in_order(meeting: DataFrame) -> DataFrame:
+    """For each ``short`` the lists that it is in, as ``places``, those where it is near first, each with the one ``before`` it."""
+    ordered = meeting.groupBy("short").agg(F.array_sort(F.collect_list(F.struct((~F.col("near")).alias("far"), "key"))).alias("all"))
+    place = lambda this, i: F.struct(this["key"].alias("key"), (~this["far"]).alias("near"), F.get("all", i - 1)["key"].alias("before"))
+    return ordered.select("short", F.transform("all", place).alias("places"))
+
+
+def first_meeting(before_a: str, before_b: str) -> Column:
+    """Whether two members of a list didn't just meet in the list before it.
+
+    If they did, one that is near here was near there too, so a run of shared lists yields its pair in the first of them.
+    """
+    return F.col(before_a).isNull() | F.col(before_b).isNull() | (F.col(before_a) != F.col(before_b))
+
+
 def _perhaps_linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that wide sketches don't rule out."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -173,6 +190,8 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, pe
     Only texts that are in a pair leave the scan, packed: that takes a third of the room of their shingles.
     """
     pairs = _perhaps_linked(pairs, rows, percent)
+    if pairs.isEmpty():
+        return pairs
     wanted = docs.sparkSession.sparkContext.broadcast(wanted_rows(pairs, rows))
 
     def pack(batches):
@@ -241,15 +260,18 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     found = connected_components(links)
     # What the first comparison left apart: lists whose members are in several components.
     known = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = meeting.select("key", "short", "near").join(known, "short").drop("short")
+    open_lists = meeting.join(known.select("short", "component"), "short")
     apart = open_lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    left = open_lists.join(apart, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in open_lists.columns[1:]])
-    right = left.toDF("key", *[f"{c}_b" for c in open_lists.columns[1:]])
-    possible = (F.col("component_a") != F.col("component_b")) & (~F.col("near_b") | (F.col("node_a") < F.col("node_b"))) & _alike(percent)
+    left = known.join(lists_in_order(meeting.join(apart, "key")), "short").drop("short").select("*", F.inline("places")).drop("places")
+    left = left.select("key", *[F.col(c).alias(f"{c}_a") for c in left.columns if c != "key"])
+    right = left.toDF("key", *[f"{c[:-2]}_b" for c in left.columns[1:]])
+    possible = first_meeting("before_a", "before_b") & (F.col("component_a") != F.col("component_b")) & (
+        ~F.col("near_b") | (F.col("node_a") < F.col("node_b"))) & _alike(percent)
     met = left.where("near_a").join(right, (left["key"] == right["key"]) & possible)
     rest = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().checkpoint()
-    if not rest.isEmpty():
-        found = connected_components(links.union(_verified(rest, rows, docs, width, percent)))
+    further = rest if rest.isEmpty() else _verified(rest, rows, docs, width, percent)
+    if not further.isEmpty():
+        found = connected_components(links.union(further))
     named = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

@@ -2,8 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gearwatch.llm.jaccard_join import BUCKETS, Shingles, bits_apart, join_keys, shingle_commonness, similar_documents, wide_sketch
+from gearwatch.llm.jaccard_join import (
+    BUCKETS, Shingles, bits_apart, first_meeting, join_keys, lists_in_order, shingle_commonness, similar_documents, wide_sketch,
+)
 
 
 def brute_force(rows, width, percent):
@@ -58,6 +61,22 @@ def test_template_pages_do_not_meet():
     assert np.unique(keys, return_counts=True)[1].max() < 10
 
 
+def test_texts_of_one_shingle_share_no_list():
+    """They link only if they are equal, so thousands of them must not meet in one list."""
+    keys = [join_keys(Shingles(5).of(text), np.zeros(BUCKETS, dtype=np.uint8), 80)[0] for text in (b"one", b"two", b"three four")]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys)) == 3
+
+
+def test_members_of_the_same_lists_meet_once(spark):
+    """Three texts in 50 lists, one of them missing from list 30, are three pairs, of which two meet again after the gap."""
+    rows = [(text, key, key < 40) for text in (1, 2, 3) for key in range(50) if (text, key) != (3, 30)]
+    member = lists_in_order(spark.createDataFrame(rows, "short long, key long, near boolean")).select("short", F.inline("places"))
+    assert {(r.short, r.key, r.near) for r in member.collect()} == set(rows)
+    one, other = (member.toDF(f"short_{x}", "key", f"near_{x}", f"before_{x}") for x in "ab")
+    met = one.join(other, "key").where(F.col("short_a") < F.col("short_b")).where(first_meeting("before_a", "before_b"))
+    assert sorted((r.short_a, r.short_b, r.key) for r in met.collect()) == [(1, 2, 0), (1, 3, 0), (1, 3, 31), (2, 3, 0), (2, 3, 31)]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

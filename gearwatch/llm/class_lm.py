@@ -12,7 +12,7 @@ previous word's class, times that of the word within its class, both smoothed.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,13 @@ def shape_class(word: bytes) -> int:
     return min(3, len(word) // 5) * 8 + word[-1] % 8
 
 
+class WordClasses(dict):
+    """Classes of words; a word that isn't clustered has the class of its shape."""
+
+    def __missing__(self, word: bytes) -> int:
+        return CLASSES + shape_class(word)
+
+
 def tokens_of(text: str) -> list[bytes]:
     """Lower-case words and the end mark."""
     return [*text.encode().translate(LOWER).split(), END]
@@ -137,17 +144,16 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6
     return of
 
 
-def _pair_counts(texts: DataFrame, codes: dict[bytes, int], other, cells, size: int) -> DataFrame:
+def _pair_counts(texts: DataFrame, codes: dict[bytes, int], cells, size: int) -> DataFrame:
     """How often each of ``size`` cells occurs: ``cells`` maps the codes of neighbouring words to cell numbers.
 
-    ``other`` codes the words outside ``codes``; without it they are -1.
+    Words outside ``codes`` are -1, unless it is a ``WordClasses``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def count(batches):
         known, total = shared.value, np.zeros(size, dtype=np.int32)
-        code = (lambda t: known[t] if t in known else other(t)) if other else None
-        look_up = lambda tokens: map(code, tokens) if code else map(known.get, tokens, repeat(-1))
+        look_up = lambda tokens: map(known.__getitem__, tokens) if isinstance(known, WordClasses) else map(known.get, tokens, repeat(-1))
         # One text's end mark is also what the next one starts after, so texts can follow each other.
         ids = list(look_up([END]))
         for batch in batches:
@@ -165,9 +171,9 @@ def _pair_counts(texts: DataFrame, codes: dict[bytes, int], other, cells, size:
     return texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
-def _bigrams(texts: DataFrame, codes: dict[bytes, int], other, size: int) -> np.ndarray:
-    """Counts of neighbouring codes as a ``size`` by ``size`` matrix; ``other`` codes the rest, -1 leaves them out."""
-    summed = _pair_counts(texts, codes, other, lambda a, b: (a * size + b)[(a >= 0) & (b >= 0)], size * size).toPandas()
+def _bigrams(texts: DataFrame, codes: dict[bytes, int], size: int) -> np.ndarray:
+    """Counts of neighbouring codes as a ``size`` by ``size`` matrix; words without a code are left out."""
+    summed = _pair_counts(texts, codes, lambda a, b: (a * size + b)[(a >= 0) & (b >= 0)], size * size).toPandas()
     matrix = np.zeros(size * size)
     matrix[summed["cell"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy()
     return matrix.reshape(size, size)
@@ -199,7 +205,7 @@ def _sweep(texts: DataFrame, codes: dict[bytes, int], of: np.ndarray, table: np.
                 best.append(int(np.argmax(class_gains(rest, right, left, 0))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int64())], names=["word", "class"])
 
-    counted = _pair_counts(texts, codes, None, cells, len(of) * width).withColumn("word", F.floor(F.col("cell") / width))
+    counted = _pair_counts(texts, codes, cells, len(of) * width).withColumn("word", F.floor(F.col("cell") / width))
     # Few bytes but much arithmetic: a set number of partitions keeps them from being merged into one task.
     near = counted.repartition(SWEEP_TASKS, "word").groupBy("word").agg(
         F.collect_list(F.struct((F.col("cell") % width).alias("cell"), "n")).alias("near"))
@@ -213,7 +219,7 @@ def learn_classes(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
     """Classes of words given by falling frequency; a word that never stands beside a classed one has none."""
     codes = {w: i for i, w in enumerate(words)}
     first = {w: i for w, i in codes.items() if i < CLUSTERED}
-    pairs = _bigrams(texts, first, None, max(1, len(first)))
+    pairs = _bigrams(texts, first, max(1, len(first)))
     of = np.full(len(words), -1)
     of[:CLUSTERED] = exchange_clusters(pairs)[:len(words)]
     classed = lambda: {w: int(of[i]) for w, i in codes.items() if of[i] >= 0}
@@ -222,7 +228,7 @@ def learn_classes(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
         table = member.T @ pairs @ member
         for sweep in range(SWEEPS):
             if sweep:
-                table = _bigrams(texts, classed(), None, CLASSES)
+                table = _bigrams(texts, classed(), CLASSES)
             of = _sweep(texts, codes, of, table)
     return classed()
 
@@ -240,7 +246,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = frequent_words(counts)
     class_of = learn_classes(training, [w for w, _ in top])
     size = CLASSES + SHAPES
-    bigrams = _bigrams(training, class_of, lambda w: CLASSES + shape_class(w), size)
+    bigrams = _bigrams(training, WordClasses(class_of), size)
     # Class sizes in tokens and in distinct words, over the whole vocabulary.
     frequent = {w: n for w, n in top}
     shape = F.least(F.lit(3), F.floor(F.length("word") / 5)) * 8 + F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % 8 + CLASSES
@@ -261,30 +267,28 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     # Absolute discounting: what known words give up is the chance of a new word of the class.
     new = np.log10(np.where(tokens > 0, (DISCOUNT * np.maximum(kinds, 1) + 1e-3) / (tokens + 1), 1.0))
     within = lambda n, c: np.log10((n - DISCOUNT) / (tokens[c] + 1))
-    known = {w: (class_of.get(w, CLASSES + shape_class(w)), n) for w, n in frequent.items()}
-    ready = spark.sparkContext.broadcast({w: (c, float(base_of(n)), float(within(n, c))) for w, (c, n) in known.items()})
+    # Frequent words are numbered by falling frequency; what a number stands for is in these arrays.
+    classes = np.array([class_of.get(w, CLASSES + shape_class(w)) for w, _ in top], dtype=np.int64)
+    occurrences = np.array([n for _, n in top], dtype=np.int64)
+    ready = spark.sparkContext.broadcast(({w: i for i, (w, _) in enumerate(top)}, classes, base_of(occurrences), within(occurrences, classes)))
 
     def make():
-        table = ready.value
+        numbers, classes, base, model = ready.value
+        start = int(classes[numbers[END]]) if END in numbers else CLASSES
 
         def read(texts):
             rows = []
             for text in texts:
-                base = score = 0.0
-                before, seen, words = table.get(END, (CLASSES,))[0], 0, tokens_of(text)
-                path, rare = [before], []
-                for word in words:
-                    entry = table.get(word)
-                    if entry is None:
-                        path.append(CLASSES + shape_class(word))
-                        rare.append(word)
-                    else:
-                        path.append(entry[0])
-                        base += entry[1]
-                        score += entry[2]
-                        seen += 1
-                path = np.array(path)
-                rows.append((len(words), seen, base, score + float(moves[path[:-1], path[1:]].sum()),
+                words = tokens_of(text)
+                found = np.fromiter(map(numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+                unknown = found < 0
+                rare = list(compress(words, unknown.tolist())) if unknown.any() else []
+                seen = found[~unknown] if rare else found
+                path = np.empty(len(words) + 1, dtype=np.int64)
+                path[0] = start
+                path[1:][~unknown] = classes[seen]
+                path[1:][unknown] = [CLASSES + shape_class(w) for w in rare]
+                rows.append((len(words), len(seen), float(base[seen].sum()), float(model[seen].sum() + moves[path[:-1], path[1:]].sum()),
                              [{"word": w, "n": n} for w, n in Counter(rare).items()]))
             return list(zip(*rows))
         return read

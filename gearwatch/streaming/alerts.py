@@ -25,6 +25,7 @@ from gearwatch.schemas import DAMAGED
 from gearwatch.session import path_exists
 
 SUMMED_EVERY = 100
+FILES_PER_BATCH = 8
 COUNTS = "ID double, day date, scored_readings long, damaged_readings long"
 
 
@@ -77,9 +78,10 @@ class DamageAlerts:
             *[(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else f.name for f in readings.schema.fields])
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            damage_counts(batch, model).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counts/batch={batch_id}")
+            # Summed in many tasks, then dealt out: one task for all groups would hold every group's table at once.
+            damage_counts(batch, model).repartition(FILES_PER_BATCH, "ID", "day").write.mode("overwrite").parquet(f"{self.root}/counts/batch={batch_id}")
             if batch_id % SUMMED_EVERY == SUMMED_EVERY - 1:
-                _summed(self._counts(before=batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/sums/batch={batch_id}")
+                _summed(self._counts(before=batch_id)).repartition(FILES_PER_BATCH, "ID", "day").write.mode("overwrite").parquet(f"{self.root}/sums/batch={batch_id}")
 
         writer = alike.dropDuplicates().writeStream.queryName("damage_alerts").option("checkpointLocation", f"{self.root}/checkpoint")
         self.query = writer.trigger(**(trigger or {"processingTime": "10 seconds"})).foreachBatch(add_batch).start()

@@ -71,3 +71,14 @@ def test_backtest_covers_alerts_and_reports(spark, data_dir, tables):
     days = alerts_of(damage_counts(distinct_readings(spark, folder), model)).collect() if model else []
     early = Counter(r.ID for r in days if r.day.year != 1970 and (got[r.ID].reported is None or r.day < got[r.ID].reported))
     assert {i: r.alert_days for i, r in got.items() if r.alert_days} == early
+
+
+def test_no_single_task_sums_up_a_batch(spark, sf_mid, tmp_path):
+    model = find_production_model(spark, sf_mid)
+    channels = ", ".join(f"double(id % 7) as AN{i}" for i in range(3, 11))
+    spark.sql(f"select {channels}, double(9) as SPEED, double(id) as ID, timestamp_seconds(1700000000 + id) as TIMESTAMP from range(200)").write.parquet(f"{tmp_path}/in")
+    readings = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in").schema).parquet(f"{tmp_path}/in")
+    table = DamageAlerts(spark, f"{tmp_path}/alerts")
+    table.start(readings, model, {"availableNow": True}).awaitTermination()
+    assert len(list(tmp_path.glob("alerts/counts/batch=0/*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/alerts/counts").agg({"scored_readings": "sum"}).first()[0] == 200

@@ -172,6 +172,19 @@ def test_split_meets_the_share_with_a_hot_group_of_copies(spark):
     assert hot == {"test": 100, "train": 900}
 
 
+def test_split_spreads_a_large_table_over_tasks(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = feat.train_test_split(spark.range(400_000).toDF("k"), seed=5)
+        per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        test = out.where("split = 'test'").count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sum(per_task) == 400_000 and max(per_task) <= 200_000
+    assert abs(test - 40_000) <= 10
+
+
 def test_deep_models_score_alike_everywhere(spark, sf_mid, tmp_path):
     fitted, _, _ = training.fit_on_split(spark, sf_mid, depth=12)
     path = str(tmp_path / "deep")

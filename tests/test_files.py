@@ -120,3 +120,22 @@ def test_a_new_checkpoint_is_a_new_query_not_a_replay(spark):
     # The same checkpoint twice loads the file once; a second checkpoint loads it again.
     assert ing.table.read().count() == 4
     assert batches_report(ing.table).count() == 2
+
+
+def _jobs(spark, group, work):
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_small_files_are_counted_without_a_job(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/t")
+    table.create(spark.range(1).schema)
+    for _ in range(3):
+        table.append(spark.range(5).coalesce(1))
+    assert _jobs(spark, "small-files", lambda: table.small_files(1 << 20)) == (3, 0)
+    table.compact()
+    assert table.small_files(1 << 20) == table.files().count() == 1

@@ -5,7 +5,7 @@ import time
 
 from gearwatch.operators.changes import VersionedTable
 from gearwatch.schemas import ML_SCHEMA, STATUS_SCHEMA
-from gearwatch.sources.files import infer_drop_schema, list_files, load_files_once
+from gearwatch.sources.files import FooterSchemas, infer_drop_schema, list_files, load_files_once
 from gearwatch.streaming.ml_ingest import batches_report, start_drop_ingest
 
 
@@ -131,6 +131,31 @@ def _jobs(spark, group, work):
     return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def test_only_the_first_file_of_a_kind_takes_a_job_to_learn_its_schema(spark, tmp_path):
+    for name, columns in (("a", ["id"]), ("b", ["id"]), ("c", ["id", "extra"])):
+        spark.range(3).selectExpr("id", "cast(id as string) as extra").select(*columns).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    files = [next(tmp_path.glob(f"{name}/*.parquet")) for name in "abc"]
+    footers = FooterSchemas(spark)
+    read = [_jobs(spark, f"footer-{i}", lambda f=f: footers.read(str(f))) for i, f in enumerate(files)]
+    assert [jobs > 0 for _, jobs in read] == [True, False, True]
+    assert [found for found, _ in read] == [(spark.read.parquet(str(f)).schema, 3) for f in files]
+
+
+def test_rejected_files_are_recorded_without_counting_them_again(spark, tmp_path):
+    now = time.time()
+    _write(spark, f"{tmp_path}/drop/f0", [_ml_row(1)], ML, now - 60)
+    _write(spark, f"{tmp_path}/drop/f1", [_ml_row(2, torque=1.5)], ML + ", TORQUE double", now - 50)
+    ing = start_drop_ingest(spark, f"{tmp_path}/drop", f"{tmp_path}/t", f"{tmp_path}/s", f"{tmp_path}/cp", mode="enforce",
+                            keep_columns=None, initial_schema=ML_SCHEMA, trigger={"availableNow": True})
+    ing.wait()
+    assert ing.table.read().count() == 1
+    (reject,) = ing.rejects.read().collect()
+    assert reject["batch_id"] == 1 and "/f1/" in reject["path"] and "columns differ" in reject["error"]
+    # For each of the two files: find its path, infer its schema, write its rows or its reject.  Nothing is counted again.
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(ing.query.runId))
+    assert len(jobs) == 6
+
+
 def test_small_files_are_counted_without_a_job(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/t")
     table.create(spark.range(1).schema)

@@ -185,6 +185,14 @@ def test_split_spreads_a_large_table_over_tasks(spark):
     assert abs(test - 40_000) <= 10
 
 
+def test_split_buckets_stay_in_tasks_of_their_own(spark):
+    out = feat.train_test_split(spark.range(5000).toDF("k"), seed=5, bucket_rows=500)
+    # Taking both splits' numbers keeps the ranking in the plan.
+    parts = out.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("split") == "test").alias("test"), F.count_if(F.col("split") == "train").alias("train"))
+    per_task = [r["test"] + r["train"] for r in parts.collect()]
+    assert sum(per_task) == 5000 and max(per_task) <= 650
+
+
 def test_deep_models_score_alike_everywhere(spark, sf_mid, tmp_path):
     fitted, _, _ = training.fit_on_split(spark, sf_mid, depth=12)
     path = str(tmp_path / "deep")

@@ -191,3 +191,22 @@ def test_append_of_counted_rows_does_not_count_them_again(spark, monkeypatch):
     monkeypatch.setattr(t, "_count_ops", lambda path: pytest.fail("the rows were counted again"))
     t.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), row_count=2)
     assert t.commits()[-1].rows_added == 2 and t.read().count() == 2
+
+
+def test_append_asks_spark_little_for_each_column(spark, tmp_path, monkeypatch):
+    client, asked = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def calls(width):
+        rows = spark.range(3).selectExpr(*[f"id + {i} AS c{i}" for i in range(width)])
+        table = VersionedTable(spark, str(tmp_path / f"wide{width}"))
+        table.create(rows.schema)
+        monkeypatch.setattr(client, "send_command", lambda *a, **k: asked.append(1) or send(*a, **k))
+        table.append(rows, row_count=3)
+        monkeypatch.setattr(client, "send_command", send)
+        assert table.read().where("c3 = c0 + 3").count() == 3
+        n = len(asked)
+        asked.clear()
+        return n
+
+    assert calls(44) - calls(4) <= 40 * 4

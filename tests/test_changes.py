@@ -201,11 +201,12 @@ def test_append_asks_spark_little_for_each_column(spark, tmp_path, monkeypatch):
         rows = spark.range(3).selectExpr(*[f"id + {i} AS c{i}" for i in range(width)])
         table = VersionedTable(spark, str(tmp_path / f"wide{width}"))
         table.create(rows.schema)
-        monkeypatch.setattr(client, "send_command", lambda *a, **k: asked.append(1) or send(*a, **k))
+        monkeypatch.setattr(client, "send_command", lambda text, *a, **k: asked.append(text) or send(text, *a, **k))
         table.append(rows, row_count=3)
         monkeypatch.setattr(client, "send_command", send)
         assert table.read().where("c3 = c0 + 3").count() == 3
-        n = len(asked)
+        # Messages that start with "m" only tell that objects of earlier work are no longer needed.
+        n = sum(not text.startswith("m") for text in asked)
         asked.clear()
         return n
 

@@ -178,11 +178,12 @@ def test_neighbour_counts_equal_a_plain_count(spark, monkeypatch, held):
     monkeypatch.setattr(class_lm, "HELD_TOKENS", held)
     texts = ["a b a", "", None, "c a a b", "b"] * 5
     codes = {b"a": 0, b"b": 1, class_lm.END: 2}
-    for other, rest in ((None, -1), (lambda w: 3, 3)):
-        want = np.zeros((4, 4))
+    shape = class_lm.WordClasses(codes)[b"c"]
+    for known, rest in ((codes, -1), (class_lm.WordClasses(codes), shape)):
+        want = np.zeros((shape + 1, shape + 1))
         for text in texts:
             ids = [2, *(codes.get(w.encode(), rest) for w in (text or "").split()), 2]
             for pair in zip(ids, ids[1:]):
                 want[pair] += min(pair) >= 0
-        got = class_lm._bigrams(spark.createDataFrame([(t,) for t in texts], "text string"), codes, other, 4)
+        got = class_lm._bigrams(spark.createDataFrame([(t,) for t in texts], "text string"), known, shape + 1)
         assert (got == want).all()
